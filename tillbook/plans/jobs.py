@@ -17,8 +17,10 @@ from tillbook.functions import costs as C
 from tillbook.operators import body as B
 from tillbook.operators import ledger as L
 from tillbook.operators.classify import classify_all as _classify_all, classify_best as _classify_best
+from tillbook.plans import history as H
+from tillbook.plans import run_reports as R
 from tillbook.plans.inputs import Inputs
-from tillbook.sources import deliveries
+from tillbook.sources import deliveries, landing
 from tillbook.sources.dictionary import dictionary_findings
 
 KEY = S.LEDGER_KEY
@@ -256,3 +258,216 @@ def latest_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing paths delivered more than once."""
     return deliveries.redelivered_paths(Inputs(spark, tables_dir).table("landing_files"))
+
+
+# ---- stored-ledger reports -------------------------------------------------------
+
+def monthly_spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spending per category and type from the stored ledger."""
+    return H.monthly_spend_by_category(Inputs(spark, tables_dir).distinct_history())
+
+
+def monthly_spend_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spending, receipts and discounted lines per store."""
+    return H.monthly_spend_by_store(Inputs(spark, tables_dir).distinct_history())
+
+
+def daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending per calendar day and store, zero-filled inside the covered span."""
+    return H.daily_spend(Inputs(spark, tables_dir).distinct_history())
+
+
+def rolling_30_day_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and purchase day: spending of that day and the 29 days before."""
+    return H.rolling_30_day_spend(Inputs(spark, tables_dir).distinct_history())
+
+
+def cumulative_spend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running year-to-date spending per category, month by month."""
+    return H.cumulative_spend_by_year(Inputs(spark, tables_dir).distinct_history())
+
+
+def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts and spending by weekday and hour of the purchase time."""
+    return H.weekday_hour_profile(Inputs(spark, tables_dir).distinct_history())
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly unit price range of each product."""
+    return H.product_price_history(Inputs(spark, tables_dir).distinct_history())
+
+
+def price_change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose average unit price rose more than 10% against their previous month."""
+    return H.price_change_alerts(Inputs(spark, tables_dir).distinct_history())
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose unit price is far (5 MADs) from the product's median at that store."""
+    return H.price_outliers(Inputs(spark, tables_dir).distinct_history())
+
+
+def price_per_kg_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average price per kilogram of products bought by weight or with a pack size."""
+    return H.price_per_kg_by_product(Inputs(spark, tables_dir).distinct_history())
+
+
+def store_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average unit price of the same product across stores."""
+    return H.store_price_comparison(Inputs(spark, tables_dir).distinct_history())
+
+
+def product_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average and longest gap in days between purchases of each product."""
+    return H.product_purchase_intervals(Inputs(spark, tables_dir).distinct_history())
+
+
+def first_last_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last purchase of each product per store, with the cost paid."""
+    return H.first_last_purchase(Inputs(spark, tables_dir).distinct_history())
+
+
+def frequent_type_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product types often bought together, with support and confidence."""
+    return H.frequent_type_pairs(Inputs(spark, tables_dir).distinct_history())
+
+
+def approx_distinct_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct products per month (HyperLogLog++, 1% relative error)."""
+    return H.approx_distinct_products_by_month(Inputs(spark, tables_dir).distinct_history())
+
+
+def approx_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of line cost per category."""
+    return H.approx_cost_quantiles(Inputs(spark, tables_dir).distinct_history())
+
+
+def top_products_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 products with the highest spending in each month."""
+    return H.top_products_by_spend(Inputs(spark, tables_dir).distinct_history())
+
+
+def category_share_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of the month's spending."""
+    return H.category_share_of_month(Inputs(spark, tables_dir).distinct_history())
+
+
+def mass_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilograms bought per category and month, and the spend on goods with a known mass."""
+    return H.mass_by_category_month(Inputs(spark, tables_dir).distinct_history())
+
+
+def basket_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many receipts have each number of lines, per store."""
+    return H.basket_size_histogram(Inputs(spark, tables_dir).distinct_history())
+
+
+def approx_top_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most frequent item names of the current CSV lines.
+
+    Counted exactly: a grouped count with map-side partial aggregation handles
+    a name that is a large share of all lines, and the top 20 is a top-k, so the
+    counts carry no estimation error at all.
+    """
+    lines = Inputs(spark, tables_dir).csv_lines.where(F.col("item_name").isNotNull())
+    counts = lines.groupBy("item_name").agg(F.count("*").cast("double").alias("est_lines"))
+    return counts.orderBy(F.col("est_lines").desc(), F.col("item_name")).limit(20)
+
+
+# ---- this run's reports ----------------------------------------------------------
+
+def receipt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per receipt of the run: lines, pieces, gross, savings, net, time."""
+    return R.receipt_summary(Inputs(spark, tables_dir).ledger())
+
+
+def discount_savings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What discounts saved per month and store."""
+    return R.discount_savings_by_month(Inputs(spark, tables_dir).ledger())
+
+
+def reconcile_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dated JSON receipt: ledger cost against sale totals minus applied discounts."""
+    inp = Inputs(spark, tables_dir)
+    timed = L.with_document_times(inp.documents, inp.json_profile.tz).where(F.col("purchased_at").isNotNull())
+    sales = inp.json_sales().where(F.col("purchased_at").isNotNull())
+    return R.reconcile_receipts(timed, sales)
+
+
+def csv_file_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current CSV file: accepted and quarantined lines, gross, discounts, net."""
+    return R.csv_file_totals(L.csv_checked(Inputs(spark, tables_dir).csv_lines))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts that arrived more than 7 days after the purchase."""
+    inp = Inputs(spark, tables_dir)
+    tz = inp.json_profile.tz
+    return R.late_arrivals(L.with_document_times(inp.documents, tz), tz, 7)
+
+
+def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested category and type for names no keyword matches, learned from classified names."""
+    inp = Inputs(spark, tables_dir)
+    return R.suggest_categories(inp.classified_lines(), inp.dictionary)
+
+
+# ---- landing files ---------------------------------------------------------------
+
+def _landing(inp: Inputs) -> DataFrame:
+    return landing.route(inp.table("landing_files"))
+
+
+def _first_routed(inp: Inputs) -> DataFrame:
+    return landing.route(deliveries.first_deliveries(inp.table("landing_files")))
+
+
+def route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON receipt, CSV receipt or skipped, for every landing file, by its name alone."""
+    return _landing(Inputs(spark, tables_dir)).select("file_id", "file_path", "file_name", "fmt", "received_at")
+
+
+def scan_json_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files routed as JSON parsed into receipt documents."""
+    files = _first_routed(Inputs(spark, tables_dir)).where(F.col("fmt") == "json")
+    return landing.document_summary(landing.json_documents(files))
+
+
+def scan_csv_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files routed as CSV split into accepted, position-bound receipt lines."""
+    files = _first_routed(Inputs(spark, tables_dir)).where(F.col("fmt") == "csv")
+    return (landing.csv_lines(files).where(F.col("reject").isNull())
+            .select("file_id", "file_path", "line_no", *S.CSV_FIELDS))
+
+
+def _parsed_landing(files: DataFrame):
+    docs = landing.json_documents(files.where(F.col("fmt") == "json"))
+    lines = landing.csv_lines(files.where(F.col("fmt") == "csv"))
+    return docs, lines
+
+
+def quarantine_bad_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected landing file, document or line with its reason."""
+    docs, lines = _parsed_landing(_first_routed(Inputs(spark, tables_dir)))
+    return landing.quarantine(docs, lines).select("file_id", "file_path", "doc_index", "line_no", "reason")
+
+
+def landing_intake_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily intake of the landing area: files by route, accepted units, quarantined units."""
+    inp = Inputs(spark, tables_dir)
+    routed = _landing(inp)
+    day = F.to_date(D.instant_wall_time(F.col("received_at"), "UTC"))
+    first_ids = deliveries.first_deliveries(inp.table("landing_files").select("file_id", "file_path", "received_at"))
+    flagged = routed.join(first_ids.select("file_id", F.lit(True).alias("first")), "file_id", "left")
+    files = (flagged.groupBy(day.alias("day"), "fmt")
+             .agg(F.count("*").alias("files"), F.count(F.when(F.col("first").isNull(), 1)).alias("repeats")))
+    docs, lines = _parsed_landing(_first_routed(inp))
+    accepted = (landing.accepted_json_documents(docs).select("received_at", F.lit("json").alias("fmt"))
+                .unionByName(lines.where(F.col("reject").isNull()).select("received_at", F.lit("csv").alias("fmt"))))
+    documents = accepted.groupBy(day.alias("day"), "fmt").agg(F.count("*").alias("documents"))
+    rejected = landing.quarantine(docs, lines)
+    quarantined = (rejected.join(routed.select("file_id", "fmt"), "file_id")
+                   .groupBy(day.alias("day"), "fmt").agg(F.count("*").alias("quarantined")))
+    return (files.join(documents, ["day", "fmt"], "left").join(quarantined, ["day", "fmt"], "left")
+            .select("day", "fmt", "files", "repeats", F.coalesce("documents", F.lit(0)).alias("documents"),
+                    F.coalesce("quarantined", F.lit(0)).alias("quarantined")))
