@@ -19,8 +19,12 @@ from tillbook.operators import ledger as L
 from tillbook.operators.classify import classify_all as _classify_all, classify_best as _classify_best
 from tillbook.plans import history as H
 from tillbook.plans import run_reports as R
+from tillbook.plans.batch import run_batch
 from tillbook.plans.inputs import Inputs
+from tillbook.session import run_dir
+from tillbook.sinks import export, ledger_table
 from tillbook.sources import deliveries, landing
+from tillbook.streaming import daily, documents, ingest
 from tillbook.sources.dictionary import dictionary_findings
 
 KEY = S.LEDGER_KEY
@@ -471,3 +475,103 @@ def landing_intake_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (files.join(documents, ["day", "fmt"], "left").join(quarantined, ["day", "fmt"], "left")
             .select("day", "fmt", "files", "repeats", F.coalesce("documents", F.lit(0)).alias("documents"),
                     F.coalesce("quarantined", F.lit(0)).alias("quarantined")))
+
+
+# ---- jobs that write ---------------------------------------------------------------
+
+def _stored_ledger(spark: SparkSession, inp: Inputs, name: str) -> str:
+    """A cumulative ledger table for this run, created from the stored ledger rows."""
+    path = f"{run_dir(spark, name)}/ledger"
+    ledger_table.create(spark, path, inp.history())
+    return path
+
+
+def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the run's ledger rows to the cumulative ledger; returns the rows added."""
+    inp = Inputs(spark, tables_dir)
+    path = _stored_ledger(spark, inp, "append")
+    return ledger_table.append(spark, path, L.public(inp.ledger()))
+
+
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the export view as a CSV folder (header, replaced each run); returns the rows read back."""
+    folder = f"{run_dir(spark, 'export')}/export"
+    export.export_csv(L.export_view(Inputs(spark, tables_dir).ledger()), folder)
+    return export.read_export(spark, folder)
+
+
+def dedupe_ledger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the stored ledger without exact repeated rows; returns the repeated groups."""
+    inp = Inputs(spark, tables_dir)
+    return ledger_table.deduplicate(spark, _stored_ledger(spark, inp, "dedupe"))
+
+
+def reclassify_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-apply the current dictionary to every stored row; returns the rows whose class changed."""
+    inp = Inputs(spark, tables_dir)
+    path = _stored_ledger(spark, inp, "reclassify")
+
+    def classify(names: DataFrame) -> DataFrame:
+        out = _classify_best(names, inp.dictionary, "item_name", key=("item_name",))
+        return out.select("item_name", F.col("category").alias("new_category"), F.col("type").alias("new_type"))
+    return ledger_table.reclassify(spark, path, classify)
+
+
+def refresh_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace stored receipts present in this run by their new rows; returns the merged ledger."""
+    inp = Inputs(spark, tables_dir)
+    path = _stored_ledger(spark, inp, "merge")
+    ledger_table.merge_receipts(spark, path, L.public(inp.ledger()))
+    return ledger_table.read(spark, path).select(*S.LEDGER_COLUMNS)
+
+
+def batch_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run over landing files; returns this run's ledger rows."""
+    inp = Inputs(spark, tables_dir)
+    out = run_dir(spark, "batch")
+    ledger_path = f"{out}/ledger"
+    ledger_table.create(spark, ledger_path, inp.history())
+    result = run_batch(spark, inp.table("landing_files"), inp.dictionary, inp.profiles, ledger_path,
+                       f"{out}/quarantine", f"{out}/export")
+    return result.rows
+
+
+# ---- streams -----------------------------------------------------------------------
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files consumed as a stream (each delivery once); returns the ledger it built."""
+    inp = Inputs(spark, tables_dir)
+    out = run_dir(spark, "ingest")
+    work = ingest.LandingIngest(spark, out, inp.dictionary, inp.profiles)
+    stream = ingest.landing_stream(spark, tables_dir, glob="landing_files.parquet", files_per_batch=1)
+    ingest.run_ingest(stream, work, f"{out}/checkpoint")
+    return work.ledger()
+
+
+def stream_quarantine_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected landing inputs per arrival hour and reason, counted as files stream in."""
+    out = run_dir(spark, "quarantine-monitor")
+    work = ingest.LandingIngest(spark, out, None, None, build_ledger=False)
+    stream = ingest.landing_stream(spark, tables_dir, glob="landing_files.parquet", files_per_batch=1)
+    ingest.run_ingest(stream, work, f"{out}/checkpoint")
+    return ingest.quarantine_by_hour(work.quarantine())
+
+
+def stream_latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A table of the current delivery of each JSON document, upserted as receipts stream in."""
+    out = run_dir(spark, "latest-documents")
+    target = documents.LatestDocuments(spark, f"{out}/documents")
+    stream = documents.receipt_stream(spark, tables_dir, glob="json_receipts.parquet", files_per_batch=1)
+    documents.run_foreach(stream, target, f"{out}/checkpoint")
+    return target.table()
+
+
+def streaming_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily JSON-store spending kept current as receipts stream in (late and re-delivered too)."""
+    inp = Inputs(spark, tables_dir)
+    out = run_dir(spark, "daily-spend")
+    stream = documents.receipt_stream(spark, tables_dir, glob="json_receipts.parquet", files_per_batch=1)
+    deltas = daily.daily_deltas(daily.document_contributions(stream, inp.json_profile))
+    log = daily.DeltaLog(spark, f"{out}/deltas")
+    documents.run_foreach(deltas, log, f"{out}/checkpoint")
+    return log.daily()

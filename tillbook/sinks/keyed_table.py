@@ -1,0 +1,53 @@
+"""A table holding the latest row per key, upserted batch by batch.
+
+Rows are spread over ``buckets`` hash partitions of the key. An upsert
+rewrites only the buckets its keys fall into, from a checkpointed merge of the
+stored rows and the new ones, keeping the row with the greatest order value.
+Re-applying the same upsert gives the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "key_bucket"
+
+
+def _bucket(key: list, buckets: int):
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def latest_per_key(rows: DataFrame, key: list, order_col: str) -> DataFrame:
+    values = [c for c in rows.columns if c not in key]
+    return (rows.groupBy(*key).agg(F.max_by(F.struct(*values), order_col).alias("_v"))
+            .select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]))
+
+
+def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, key: list, order_col: str,
+                  buckets: int = 64) -> None:
+    """Merge ``rows`` into the table: per key, the row with the latest ``order_col`` wins."""
+    schema = rows.schema
+    incoming = latest_per_key(rows, key, order_col).withColumn(BUCKET, _bucket(key, buckets)).persist()
+    try:
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        stored = read(spark, path, schema).where(F.col(BUCKET).isin(touched))
+        merged = (latest_per_key(stored.unionByName(incoming).drop(BUCKET), key, order_col)
+                  .withColumn(BUCKET, _bucket(key, buckets))
+                  .checkpoint())
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+    finally:
+        incoming.unpersist()
