@@ -25,8 +25,11 @@ class Dictionary:
     """The usable keywords (see ``sources.dictionary.keyword_rows``) ready for matching.
 
     Up to ``INLINE_LIMIT`` keywords, matching is unrolled into one ``instr``
-    per keyword: plain expressions that whole-stage codegen compiles, with no
-    lambda evaluation per row.
+    per keyword inside a single SQL expression: plain integer arithmetic that
+    whole-stage codegen compiles, with no lambda and no allocation per keyword.
+    Keywords are numbered in (category, type, keyword) code-point order; a
+    matching keyword scores ``pos * 2^32 + (65535 - length) * 2^16 + number``,
+    so the least score is the earliest, then longest, then first-ordered match.
     """
 
     def __init__(self, keywords: DataFrame):
@@ -35,28 +38,51 @@ class Dictionary:
         self.inline = n <= INLINE_LIMIT
         self.rows = []
         if self.inline:
-            self.rows = [r.asDict() for r in keywords.orderBy("category", "type", "keyword").collect()]
-
-    def _candidates(self, lname: Column) -> list:
+            rows = [r.asDict() for r in keywords.collect()]
+            rows.sort(key=lambda r: (r["category"], r["type"], r["keyword"]))
+            if any(len(r["keyword_lc"]) >= 65535 for r in rows):
+                self.inline = False
+            else:
+                self.rows = rows
+
+    def _scores(self, lname_col: str) -> list[str]:
         out = []
-        for r in self.rows:
-            pos = F.instr(lname, F.lit(r["keyword_lc"]))
-            out.append(F.when(pos > 0, F.struct(
-                pos.alias("pos"), F.lit(-len(r["keyword_lc"])).alias("neg_len"),
-                F.lit(r["category"]).alias("category"), F.lit(r["type"]).alias("type"),
-                F.lit(r["keyword"]).alias("keyword"))))
+        for i, r in enumerate(self.rows):
+            pos = f"instr(`{lname_col}`, {_sql_string(r['keyword_lc'])})"
+            rank = (65535 - len(r["keyword_lc"])) * 65536 + i
+            out.append(f"CASE WHEN {pos} > 0 THEN CAST({pos} AS BIGINT) * 4294967296 + {rank} END")
         return out
 
-    def matches(self, lname: Column) -> Column:
-        """Array of matching keywords (pos, neg_len, category, type, keyword) in a lower-case name."""
-        cands = self._candidates(lname)
-        if not cands:
-            return F.array().cast("array<struct<pos:int,neg_len:int,category:string,type:string,keyword:string>>")
-        return F.array_compact(F.array(*cands))
+    def _lookup(self, field: str, index_sql: str) -> Column:
+        values = ", ".join(_sql_string(r[field]) for r in self.rows)
+        return F.expr(f"CASE WHEN {index_sql} IS NOT NULL THEN get(array({values}), {index_sql}) END")
+
+    def best_index(self, lname_col: str) -> Column:
+        """Number of the best matching keyword in a lower-case name column, or null."""
+        scores = self._scores(lname_col)
+        if not scores:
+            return F.lit(None).cast("int")
+        least = scores[0] if len(scores) == 1 else "least(" + ", ".join(scores) + ")"
+        return F.expr(f"CAST(pmod({least}, 65536) AS INT)")
+
+    def match_indexes(self, lname_col: str) -> Column:
+        """Numbers of all keywords matching in a lower-case name column (possibly empty)."""
+        if not self.rows:
+            return F.expr("cast(array() as array<int>)")
+        hits = ", ".join(f"CASE WHEN instr(`{lname_col}`, {_sql_string(r['keyword_lc'])}) > 0 THEN {i} END"
+                         for i, r in enumerate(self.rows))
+        return F.array_compact(F.expr(f"array({hits})"))
+
+    def describe(self, index_col: str) -> dict:
+        """category, type and keyword of a keyword number column (null number gives nulls)."""
+        if not self.rows:
+            return {c: F.lit(None).cast("string") for c in ("category", "type", "keyword")}
+        return {c: self._lookup(c, f"`{index_col}`") for c in ("category", "type", "keyword")}
+
 
-    def best(self, lname: Column) -> Column:
-        """Struct of the best match in a lower-case name, or null: earliest, longest, then by text."""
-        return F.array_min(self.matches(lname))
+def _sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _other(c: Column) -> Column:
@@ -74,11 +100,12 @@ def classify_best(lines: DataFrame, dictionary: Dictionary, name_col: str = "nam
     """
     if dictionary.inline:
         lowered = lines.withColumn("_lname", F.lower(F.col(name_col)))
-        return (lowered.withColumn("_best", dictionary.best(F.col("_lname")))
-                .withColumn("category", _other(F.col("_best.category")))
-                .withColumn("type", _other(F.col("_best.type")))
-                .withColumn("keyword", F.col("_best.keyword"))
-                .drop("_best", "_lname"))
+        chosen = lowered.withColumn("_k", dictionary.best_index("_lname"))
+        d = dictionary.describe("_k")
+        return (chosen.withColumn("category", _other(d["category"]))
+                .withColumn("type", _other(d["type"]))
+                .withColumn("keyword", d["keyword"])
+                .drop("_k", "_lname"))
     return _classify_best_join(lines, dictionary, name_col, list(key))
 
 
@@ -87,12 +114,12 @@ def classify_all(lines: DataFrame, dictionary: Dictionary, name_col: str = "name
     """One row per line and matching keyword; a line with no match gives one 'Other' row."""
     if dictionary.inline:
         lowered = lines.withColumn("_lname", F.lower(F.col(name_col)))
-        m = F.explode_outer(dictionary.matches(F.col("_lname"))).alias("_m")
-        return (lowered.select("*", m)
-                .withColumn("category", _other(F.col("_m.category")))
-                .withColumn("type", _other(F.col("_m.type")))
-                .withColumn("keyword", F.col("_m.keyword"))
-                .drop("_m", "_lname"))
+        exploded = lowered.select("*", F.explode_outer(dictionary.match_indexes("_lname")).alias("_k"))
+        d = dictionary.describe("_k")
+        return (exploded.withColumn("category", _other(d["category"]))
+                .withColumn("type", _other(d["type"]))
+                .withColumn("keyword", d["keyword"])
+                .drop("_k", "_lname"))
     return _classify_all_join(lines, dictionary, name_col, list(key))
 
 
