@@ -136,9 +136,10 @@ def _candidates(lines: DataFrame, dictionary: Dictionary, name_col: str, key: li
           .withColumn("gram", F.substring("keyword_lc", 1, GRAM)))
     lens = sorted(r["g"] for r in kw.select("g").distinct().collect())
     lname = F.lower(F.col(name_col))
+    def gram_at(g):
+        return lambda p: F.struct(F.lit(g).alias("g"), F.substring(lname, p, g).alias("gram"))
     grams = F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(lname) - F.lit(g) + 1, F.lit(1))),
-                    lambda p, g=g: F.struct(F.lit(g).alias("g"), F.substring(lname, p, g).alias("gram")))
+        F.transform(F.sequence(F.lit(1), F.greatest(F.length(lname) - F.lit(g) + 1, F.lit(1))), gram_at(g))
         for g in lens])) if lens else F.array()
     exploded = (lines.where(F.col(name_col).isNotNull())
                 .select(*key, lname.alias("_lname"), F.explode(F.array_distinct(grams)).alias("_g"))
