@@ -24,8 +24,8 @@ GRAM = 3
 class Dictionary:
     """The usable keywords (see ``sources.dictionary.keyword_rows``) ready for matching.
 
-    Up to ``INLINE_LIMIT`` keywords, matching is unrolled into one ``instr``
-    per keyword inside a single SQL expression: plain integer arithmetic that
+    Up to ``INLINE_LIMIT`` keywords, matching is unrolled into one ``contains``
+    test per keyword (and ``instr`` for the hits) inside a single SQL expression: plain integer arithmetic that
     whole-stage codegen compiles, with no lambda and no allocation per keyword.
     Keywords are numbered in (category, type, keyword) code-point order; a
     matching keyword scores ``pos * 2^32 + (65535 - length) * 2^16 + number``,
@@ -48,9 +48,11 @@ class Dictionary:
     def _scores(self, lname_col: str) -> list[str]:
         out = []
         for i, r in enumerate(self.rows):
-            pos = f"instr(`{lname_col}`, {_sql_string(r['keyword_lc'])})"
+            kw = _sql_string(r["keyword_lc"])
             rank = (65535 - len(r["keyword_lc"])) * 65536 + i
-            out.append(f"CASE WHEN {pos} > 0 THEN CAST({pos} AS BIGINT) * 4294967296 + {rank} END")
+            # contains() is a fast byte scan; the position is only computed for a hit.
+            out.append(f"CASE WHEN contains(`{lname_col}`, {kw}) "
+                       f"THEN CAST(instr(`{lname_col}`, {kw}) AS BIGINT) * 4294967296 + {rank} END")
         return out
 
     def _lookup(self, field: str, index_sql: str) -> Column:
@@ -69,7 +71,7 @@ class Dictionary:
         """Numbers of all keywords matching in a lower-case name column (possibly empty)."""
         if not self.rows:
             return F.expr("cast(array() as array<int>)")
-        hits = ", ".join(f"CASE WHEN instr(`{lname_col}`, {_sql_string(r['keyword_lc'])}) > 0 THEN {i} END"
+        hits = ", ".join(f"CASE WHEN contains(`{lname_col}`, {_sql_string(r['keyword_lc'])}) THEN {i} END"
                          for i, r in enumerate(self.rows))
         return F.array_compact(F.expr(f"array({hits})"))
 
@@ -93,14 +95,21 @@ LINE_KEY = ("fmt", "source_file", "doc_index", "line_no")
 
 
 def classify_best(lines: DataFrame, dictionary: Dictionary, name_col: str = "name",
-                  key=LINE_KEY) -> DataFrame:
+                  key=LINE_KEY, filtered: bool = False) -> DataFrame:
     """Adds category, type and keyword (null when nothing matched) to every line.
 
-    ``key`` must identify a line; it is only used for large dictionaries.
+    ``key`` must identify a line; it is only used for large dictionaries. Pass
+    ``filtered=True`` when the result will be filtered on its class: the match
+    is then emitted through a one-element explode, so the filter stays above it
+    instead of being pushed down with a second copy of the whole expression.
     """
     if dictionary.inline:
         lowered = lines.withColumn("_lname", F.lower(F.col(name_col)))
-        chosen = lowered.withColumn("_k", dictionary.best_index("_lname"))
+        best = dictionary.best_index("_lname")
+        if filtered:
+            chosen = lowered.select("*", F.explode(F.array(best)).alias("_k"))
+        else:
+            chosen = lowered.withColumn("_k", best)
         d = dictionary.describe("_k")
         return (chosen.withColumn("category", _other(d["category"]))
                 .withColumn("type", _other(d["type"]))

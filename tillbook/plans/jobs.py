@@ -201,7 +201,7 @@ def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     trio = ["category", "type", "keyword"]
     all_hits = (_classify_all(lines, inp.dictionary).where(F.col("keyword").isNotNull())
                 .groupBy(*trio).agg(F.count("*").alias("all_hits")))
-    best_hits = (_classify_best(lines, inp.dictionary).where(F.col("keyword").isNotNull())
+    best_hits = (_classify_best(lines, inp.dictionary, filtered=True).where(F.col("keyword").isNotNull())
                  .groupBy(*trio).agg(F.count("*").alias("best_hits")))
     kws = inp.keywords.select(*trio).distinct()
     return (kws.join(all_hits, trio, "left").join(best_hits, trio, "left")
@@ -233,18 +233,25 @@ def ambiguous_from_names(per_name: DataFrame, inp: Inputs) -> DataFrame:
 
 def unclassified_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent product names that no keyword matches."""
-    rows = Inputs(spark, tables_dir).ledger()
-    return top_unclassified(rows, 100)
+    inp = Inputs(spark, tables_dir)
+    return top_unclassified(inp.ledger(), inp.dictionary, 100)
+
 
+def top_unclassified(ledger_rows: DataFrame, dictionary, n: int) -> DataFrame:
+    """Names without any keyword match, most lines first.
 
-def top_unclassified(ledger_rows: DataFrame, n: int) -> DataFrame:
-    agg = (ledger_rows.where(F.col(L.KEYWORD).isNull() & F.col("item_name").isNotNull())
-           .groupBy("item_name")
+    A name's class depends on the name alone, so lines are aggregated per name
+    first and only the distinct names are matched against the dictionary.
+    """
+    per_name = (ledger_rows.where(F.col("item_name").isNotNull())
+                .groupBy("item_name")
            .agg(F.count("*").alias("lines"),
                 F.count_distinct("source_file", "doc_index").alias("receipts"),
                 F.coalesce(F.sum("cost"), F.lit(0)).cast(S.SUM_COST).alias("spend"),
                 F.min("purchased_at").alias("first_seen"),
                 F.max("purchased_at").alias("last_seen")))
+    classified = _classify_best(per_name, dictionary, "item_name", key=("item_name",), filtered=True)
+    agg = classified.where(F.col("keyword").isNull()).select(*per_name.columns)
     order = [F.col("lines").desc(), F.col("item_name").asc()]
     top = agg.orderBy(*order).limit(n)
     from pyspark.sql import Window

@@ -128,7 +128,7 @@ def suggest_categories(lines: DataFrame, dictionary: Dictionary, name_col: str =
     """
     named = lines.where(F.col(name_col).isNotNull()).select(F.col(name_col).alias("item_name"))
     names = named.groupBy("item_name").agg(F.count("*").alias("lines"))
-    classified = classify_best(names, dictionary, "item_name", key=("item_name",))
+    classified = classify_best(names, dictionary, "item_name", key=("item_name",), filtered=True)
     known = classified.where(F.col("keyword").isNotNull())
     unknown = classified.where(F.col("keyword").isNull())
 
