@@ -46,12 +46,35 @@ def rows_of_duckdb(con, sql, columns):
     return out
 
 
+def _close(x, y, rel=1e-9, abs_=2e-6):
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= max(abs_, rel * max(abs(x), abs(y)))
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(a, b, rel, abs_) for a, b in zip(x, y))
+    return x == y
+
+
 def diff(left, right, limit=5):
-    """Rows only in left and only in right, as multisets; empty lists mean equal."""
+    """Rows only in left and only in right, as multisets; empty lists mean equal.
+
+    Rows left over after exact matching are paired when every value agrees and
+    numbers differ only by rounding in the last printed place.
+    """
     a, b = Counter(left), Counter(right)
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return only_a, only_b
+    only_a = list((a - b).elements())
+    only_b = list((b - a).elements())
+    if only_a and only_b and len(only_a) == len(only_b):
+        rest = list(only_b)
+        unmatched = []
+        for row in only_a:
+            for i, other in enumerate(rest):
+                if _close(row, other):
+                    rest.pop(i)
+                    break
+            else:
+                unmatched.append(row)
+        only_a, only_b = unmatched, rest
+    return only_a[:limit], only_b[:limit]
 
 
 def duckdb_over(tables_dir, names):

@@ -91,7 +91,8 @@ def _unit_priced(rows: DataFrame) -> DataFrame:
     """Rows bought by the piece, with unit_price = cost / amount_ps."""
     return (rows.where(F.col("item_name").isNotNull() & F.col("cost").isNotNull() & (F.col("amount_ps") > 0)
                        & (F.col("mass_kg").isNull() | (F.col("mass_kg") == 0)))
-            .withColumn("unit_price", (F.col("cost") / F.col("amount_ps")).cast("double")))
+            .withColumn("unit_exact", F.col("cost") / F.col("amount_ps"))
+            .withColumn("unit_price", F.col("unit_exact").cast("double")))
 
 
 def product_price_history(rows: DataFrame) -> DataFrame:
@@ -143,12 +144,14 @@ def store_price_comparison(rows: DataFrame) -> DataFrame:
     key = F.regexp_replace(key, r"(?U)\s+", " ")
     per_place = (_unit_priced(rows).withColumn("product_key", key)
                  .groupBy("product_key", "place")
-                 .agg(F.count("*").alias("lines"), F.avg("unit_price").alias("avg_price")))
+                 .agg(F.count("*").alias("lines"), F.avg("unit_exact").alias("_avg")))
     w = Window.partitionBy("product_key")
+    # Averages are compared as exact decimals, so equal prices tie exactly.
     return (per_place.withColumn("_places", F.count("*").over(w))
-            .withColumn("_min", F.min("avg_price").over(w))
+            .withColumn("_min", F.min("_avg").over(w))
             .where(F.col("_places") >= 2)
-            .select("product_key", "place", "lines", "avg_price", (F.col("avg_price") == F.col("_min")).alias("cheapest")))
+            .select("product_key", "place", "lines", F.col("_avg").cast("double").alias("avg_price"),
+                    (F.col("_avg") == F.col("_min")).alias("cheapest")))
 
 
 def product_purchase_intervals(rows: DataFrame) -> DataFrame:

@@ -61,16 +61,16 @@ def _overwrite_months(rows: DataFrame, path: str) -> None:
 def append(spark: SparkSession, path: str, incoming: DataFrame, load_id: int | None = None) -> DataFrame:
     """Append ledger rows whose (source_file, doc_index, line_no) is not stored yet.
 
-    Only the months present in the batch are compared (partition pruning), the
-    stored side contributes keys only, and the table is never rewritten, so
+    The stored side contributes its three key columns only (column pruning at
+    the scan), so the check reads a small fraction of the table; a stored row
+    counts whatever month it was filed under. The table is never rewritten, so
     running the same append twice adds nothing. Returns the rows this call
     added, read back from the table.
     """
     load_id = new_load_id() if load_id is None else load_id
     rows = _with_month(incoming.select(*S.LEDGER_COLUMNS))
-    months = [r[0] for r in rows.select(MONTH).distinct().collect()]
-    stored_keys = read(spark, path).where(F.col(MONTH).isin(months)).select(MONTH, *S.LEDGER_KEY)
-    new = (rows.join(stored_keys, [MONTH, *S.LEDGER_KEY], "left_anti")
+    stored_keys = read(spark, path).select(*S.LEDGER_KEY)
+    new = (rows.join(stored_keys, S.LEDGER_KEY, "left_anti")
            .withColumn("load_id", F.lit(load_id).cast("bigint"))
            .withColumn("loaded_at", F.current_timestamp()))
     new.select(*STORED_COLUMNS, MONTH).write.mode("append").partitionBy(MONTH).parquet(path)
