@@ -1,4 +1,4 @@
-"""Every query with reference SQL must match it row for row (as a multiset) at sf0.01."""
+"""Every query with equivalent DuckDB SQL must match it row for row (as a multiset) at sf0.01."""
 
 import pytest
 
@@ -11,7 +11,7 @@ TABLES = ["json_receipts", "csv_receipt_lines", "landing_files", "keyword_rules"
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_equivalent_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     columns = df.columns
     con = duckdb_over(sf001, TABLES)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Equivalent SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each ``sql/<query>.sql`` file computes the query's result from the input
 tables, registered as views under their table names. The tests compare the

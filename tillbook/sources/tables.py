@@ -55,7 +55,7 @@ def store_profiles(spark: SparkSession, tables_dir: str) -> dict[str, StoreProfi
     """The store profiles, keyed by format.
 
     The table is a fixed configuration table with one row per input format, so
-    it is read to the driver (a handful of rows) and applied as literals.
+    it is read to the Spark driver (a handful of rows) and applied as literals.
     """
     rows = read_table(spark, tables_dir, "store_profiles").limit(1000).collect()
     found = {r["fmt"]: StoreProfile(**r.asDict()) for r in rows}
