@@ -47,19 +47,20 @@ def reconcile_receipts(dated_docs: DataFrame, sale_rows: DataFrame) -> DataFrame
     Document-side figures come straight from the body array; ledger-side
     figures from the built sale rows. Mismatches are reported, never raised.
     """
-    elements = B.body_elements(F.col("body"))
-    sales = F.filter(elements, lambda e: e["kind"] == "sale")
-    discounts = F.filter(elements, lambda e: e["kind"] == "discount")
-    applied = F.filter(discounts, lambda e: e["prev_is_sale"] & e["disc"]["isDiscount"].isNotNull()
-                       & e["disc"]["value"].isNotNull())
-    doc_side = dated_docs.select(
+    with_parts = (dated_docs
+                  .withColumn("_e", B.body_elements(F.col("body")))
+                  .withColumn("_sales", F.filter("_e", lambda e: e["kind"] == "sale"))
+                  .withColumn("_discounts", F.filter("_e", lambda e: e["kind"] == "discount")))
+    doc_side = with_parts.select(
         *KEY,
-        F.size(sales).cast("bigint").alias("sale_lines"),
-        F.aggregate(F.transform(sales, lambda e: F.coalesce(e["sale"]["total"], F.lit(0))),
-                    F.lit(0).cast("bigint"), lambda a, x: a + x).alias("totals"),
-        F.aggregate(F.transform(applied, lambda e: e["disc"]["value"]),
-                    F.lit(0).cast("bigint"), lambda a, x: a + x).alias("applied"),
-        F.size(F.filter(discounts, lambda e: ~e["prev_is_sale"])).cast("bigint").alias("unattached"))
+        F.size("_sales").cast("bigint").alias("sale_lines"),
+        F.aggregate("_sales", F.lit(0).cast("bigint"),
+                    lambda a, e: a + F.coalesce(e["sale"]["total"], F.lit(0))).alias("totals"),
+        F.aggregate("_discounts", F.lit(0).cast("bigint"),
+                    lambda a, e: a + F.when(e["prev_is_sale"] & e["disc"]["isDiscount"].isNotNull(),
+                                            F.coalesce(e["disc"]["value"], F.lit(0))).otherwise(F.lit(0)))
+        .alias("applied"),
+        F.size(F.filter("_discounts", lambda e: ~e["prev_is_sale"])).cast("bigint").alias("unattached"))
     costed = F.col("cost").isNotNull()
     expected = F.col("total") - F.when(F.col("is_discount").isNotNull(), F.col("discount_value")).otherwise(F.lit(0))
     ledger_side = (sale_rows.groupBy(*KEY)

@@ -22,8 +22,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillbook import schemas as S
-from tillbook.functions import costs as C
-from tillbook.operators.body import body_elements
 from tillbook.operators.ledger import with_document_times
 from tillbook.sources.tables import StoreProfile
 from tillbook.streaming.batch_tables import read_batches, write_batch
@@ -44,22 +42,35 @@ DELTA = T.StructType([
 ])
 
 
+def _sale_hundredths(body: F.Column) -> F.Column:
+    """Per body element: (is_sale, net cost in hundredths or null), in one light pass."""
+    def one(x, i):
+        nxt = F.get(body, i + 1)
+        applied = nxt["sellLine"].isNull() & nxt["discountLine"].isNotNull() & \
+            nxt["discountLine"]["isDiscount"].isNotNull()
+        net = F.when(F.coalesce(applied, F.lit(False)), x["sellLine"]["total"] - nxt["discountLine"]["value"]) \
+            .otherwise(x["sellLine"]["total"])
+        return F.struct(x["sellLine"].isNotNull().alias("sale"), net.alias("c"))
+    return F.transform(F.coalesce(body, F.array()), one)
+
+
 def document_contributions(docs: DataFrame, profile: StoreProfile) -> DataFrame:
-    """One row per document version: its ledger contribution, computed inside the row."""
+    """One row per document version: its ledger contribution, computed inside the row.
+
+    Costs are summed as integer hundredths (the same rule as the ledger's net
+    cost); intermediate arrays are separate columns so each is built once.
+    """
     timed = with_document_times(docs, profile.tz)
-    sales = F.filter(body_elements(F.col("body")), lambda e: e["kind"] == "sale")
-    costs = F.transform(sales, lambda e: C.json_net_cost(e["sale"]["total"], e["next_value"],
-                                                         e["next_is_discount"]))
-    known = F.filter(costs, lambda c: c.isNotNull())
     dated = F.col("purchased_at").isNotNull()
-    return timed.select(
-        *S.RECEIPT_KEY, F.unix_micros("received_at").alias("received_us"),
-        F.to_date("purchased_at").alias("day"), F.lit(profile.place).alias("place"),
-        F.when(dated, F.aggregate(F.transform(known, lambda c: (c * 100).cast("bigint")),
-                                  F.lit(0).cast("bigint"), lambda a, x: a + x)).otherwise(F.lit(0).cast("bigint"))
-        .alias("spend_c"),
-        F.when(dated, F.size(sales)).otherwise(F.lit(0)).cast("bigint").alias("lines"),
-        F.when(dated, F.size(known)).otherwise(F.lit(0)).cast("bigint").alias("n_costs"))
+    return (timed
+            .withColumn("_sales", F.filter(_sale_hundredths(F.col("body")), lambda e: e["sale"]))
+            .withColumn("_costs", F.filter(F.transform("_sales", lambda e: e["c"]), lambda c: c.isNotNull()))
+            .select(*S.RECEIPT_KEY, F.unix_micros("received_at").alias("received_us"),
+                    F.to_date("purchased_at").alias("day"), F.lit(profile.place).alias("place"),
+                    F.when(dated, F.aggregate("_costs", F.lit(0).cast("bigint"), lambda a, c: a + c))
+                    .otherwise(F.lit(0).cast("bigint")).alias("spend_c"),
+                    F.when(dated, F.size("_sales")).otherwise(F.lit(0)).cast("bigint").alias("lines"),
+                    F.when(dated, F.size("_costs")).otherwise(F.lit(0)).cast("bigint").alias("n_costs")))
 
 
 def _latest_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
