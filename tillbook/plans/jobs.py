@@ -392,6 +392,12 @@ def receipt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.receipt_summary(Inputs(spark, tables_dir).ledger())
 
 
+def ledger_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This run's ledger rows that are new to the stored ledger or differ from their stored version."""
+    inp = Inputs(spark, tables_dir)
+    return R.ledger_changes(L.public(inp.ledger()), inp.history())
+
+
 def discount_savings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What discounts saved per month and store."""
     return R.discount_savings_by_month(Inputs(spark, tables_dir).ledger())

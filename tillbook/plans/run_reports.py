@@ -152,3 +152,29 @@ def suggest_categories(lines: DataFrame, dictionary: Dictionary, name_col: str =
                        F.col("b.category").alias("suggested_category"), F.col("b.type").alias("suggested_type"),
                        F.col("b.score").alias("score"), F.col("b.evidence_words").alias("evidence_words"),
                        F.col("b.support").alias("support"))
+
+
+def ledger_changes(ledger_rows: DataFrame, history: DataFrame) -> DataFrame:
+    """This run's rows that are new to the stored ledger or differ from their stored version.
+
+    The stored version of a key is its most recently loaded row. A row is
+    'new' when its key is not stored, 'changed' when cost, class, purchase time
+    or name differ (nulls compare equal to nulls). Unchanged rows are left out.
+    """
+    line_key = S.LEDGER_KEY
+    stored = (history.groupBy(*line_key)
+              .agg(F.max_by(F.struct("cost", "category", "type", "purchased_at", "item_name"),
+                            F.struct("loaded_at", "load_id")).alias("s")))
+    fields = ["cost", "category", "type", "purchased_at", "item_name"]
+    same = None
+    for f in fields:
+        eq = F.col(f).eqNullSafe(F.col(f"s.{f}"))
+        same = eq if same is None else same & eq
+    joined = ledger_rows.select(*line_key, *fields).join(stored, line_key, "left")
+    change = F.when(F.col("s").isNull(), F.lit("new")).when(~same, F.lit("changed"))
+    return (joined.withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*line_key, "change", "item_name",
+                    F.col("s.cost").alias("stored_cost"), "cost",
+                    F.col("s.category").alias("stored_category"), "category",
+                    F.col("s.type").alias("stored_type"), "type",
+                    F.col("s.purchased_at").alias("stored_purchased_at"), "purchased_at"))
