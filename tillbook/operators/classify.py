@@ -34,11 +34,11 @@ class Dictionary:
 
     def __init__(self, keywords: DataFrame):
         self.frame = keywords
-        n = keywords.count()
-        self.inline = n <= INLINE_LIMIT
+        # One bounded read: at most INLINE_LIMIT + 1 rows ever reach the Spark driver.
+        rows = [r.asDict() for r in keywords.limit(INLINE_LIMIT + 1).collect()]
+        self.inline = len(rows) <= INLINE_LIMIT
         self.rows = []
         if self.inline:
-            rows = [r.asDict() for r in keywords.collect()]
             rows.sort(key=lambda r: (r["category"], r["type"], r["keyword"]))
             if any(len(r["keyword_lc"]) >= 65535 for r in rows):
                 self.inline = False
