@@ -128,3 +128,21 @@ def test_large_dictionary_join_agrees_with_inline_matching(spark, sf001, monkeyp
     every_inline = K.classify_all(lines, inp.dictionary).select(*inline.columns)
     every_join = K.classify_all(lines, big).select(*inline.columns)
     assert every_inline.exceptAll(every_join).count() == 0 and every_join.exceptAll(every_inline).count() == 0
+
+
+def test_landing_folder_reads_like_the_landing_table(spark, tmp_path):
+    import json as _json
+    from tests.receipts import R1, R3
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "r1.JSON").write_text(_json.dumps(R1), encoding="utf-8")
+    (tmp_path / "sub" / "r3.csv").write_text(R3, encoding="utf-8")
+    (tmp_path / ".hidden.json").write_text("{}", encoding="utf-8")
+    (tmp_path / "scan.png").write_bytes(bytes(range(256)))
+    files = landing.read_landing_folder(spark, str(tmp_path))
+    routed = {r.file_name: (r.fmt, r.payload is not None) for r in landing.route(files).collect()}
+    # Spark's file listing already leaves out dot-files; if listed they would be skipped.
+    assert routed.pop(".hidden.json", ("skip", False)) == ("skip", False)
+    assert routed == {"r1.JSON": ("json", True), "r3.csv": ("csv", True), "scan.png": ("skip", False)}
+    docs, lines = parse_landing(landing.route(files))
+    assert landing.accepted_json_documents(docs).count() == 1
+    assert lines.where(F.col("reject").isNull()).count() == 3
