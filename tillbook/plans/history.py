@@ -191,7 +191,7 @@ def frequent_type_pairs(rows: DataFrame, min_support: int = 50) -> DataFrame:
                .distinct())
     counts = baskets.groupBy("ct").agg(F.count("*").alias("n"))
     frequent = counts.where(F.col("n") >= min_support)
-    kept = baskets.join(F.broadcast(frequent.select("ct")), "ct")
+    kept = baskets.join(frequent.select("ct"), "ct")
     sets = kept.groupBy(*S.RECEIPT_KEY).agg(F.array_sort(F.collect_list("ct")).alias("items"))
     pairs = sets.select(F.explode(F.flatten(F.transform(
         "items", lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
@@ -199,7 +199,7 @@ def frequent_type_pairs(rows: DataFrame, min_support: int = 50) -> DataFrame:
     together = pairs.groupBy("p.a", "p.b").agg(F.count("*").alias("together")).where(F.col("together") >= min_support)
     ca = counts.select(F.col("ct").alias("a"), F.col("n").alias("count_a"))
     cb = counts.select(F.col("ct").alias("b"), F.col("n").alias("count_b"))
-    return (together.join(F.broadcast(ca), "a").join(F.broadcast(cb), "b")
+    return (together.join(ca, "a").join(cb, "b")
             .select(F.col("a.c").alias("category_a"), F.col("a.t").alias("type_a"),
                     F.col("b.c").alias("category_b"), F.col("b.t").alias("type_b"),
                     "together", "count_a", "count_b",

@@ -28,8 +28,7 @@ def dictionary_findings(rules: DataFrame) -> DataFrame:
 
     blank_keyword, empty_rule, shared_keyword (one lower-case keyword in two or
     more (category, type) pairs) and shadowed_keyword (a keyword containing a
-    different keyword of another pair). The dictionary is a small, fixed
-    configuration table; the pairwise shadowing check is over keywords, not data.
+    different keyword of another pair).
     """
     typed = rules.select("category", F.coalesce("type", F.lit("Other")).alias("type"), "keywords")
     elements = typed.select("category", "type", F.explode_outer("keywords").alias("keyword"),
@@ -47,13 +46,17 @@ def dictionary_findings(rules: DataFrame) -> DataFrame:
     shared = (usable.join(pairs_per_kw.where(F.col("pairs") >= 2), "keyword_lc")
               .select(F.lit("shared_keyword").alias("issue"), "category", "type", "keyword",
                       F.lit(None).cast("string").alias("other_keyword")))
-    other = usable.select(F.col("category").alias("o_category"), F.col("type").alias("o_type"),
-                          F.col("keyword").alias("other_keyword"), F.col("keyword_lc").alias("o_lc"))
-    shadowed = (F.broadcast(usable).join(F.broadcast(other),
-                                         (F.col("keyword_lc") != F.col("o_lc"))
-                                         & F.col("keyword_lc").contains(F.col("o_lc"))
-                                         & ~((F.col("category") == F.col("o_category"))
-                                             & (F.col("type") == F.col("o_type"))))
-                .select(F.lit("shadowed_keyword").alias("issue"), "category", "type", "keyword",
-                        "other_keyword"))
+    # A keyword shadows another when its text contains the other: classify every
+    # keyword's own lower-case text against the dictionary (inline for a bounded
+    # dictionary, an n-gram join beyond) and keep matches of a different pair.
+    from tillbook.operators.classify import Dictionary, classify_all
+    as_lines = usable.select(F.col("category").alias("o_category"), F.col("type").alias("o_type"),
+                             F.col("keyword").alias("o_keyword"), F.col("keyword_lc").alias("o_lc"))
+    matched = classify_all(as_lines, Dictionary(usable), "o_lc", key=("o_category", "o_type", "o_keyword"))
+    shadowed = (matched.where(F.col("keyword").isNotNull()
+                              & (F.lower(F.col("keyword")) != F.col("o_lc"))
+                              & ~((F.col("category") == F.col("o_category")) & (F.col("type") == F.col("o_type"))))
+                .select(F.lit("shadowed_keyword").alias("issue"), F.col("o_category").alias("category"),
+                        F.col("o_type").alias("type"), F.col("o_keyword").alias("keyword"),
+                        F.col("keyword").alias("other_keyword")))
     return blank.unionByName(empty).unionByName(shared).unionByName(shadowed).distinct()
