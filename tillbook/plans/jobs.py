@@ -492,10 +492,11 @@ def landing_intake_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- jobs that write ---------------------------------------------------------------
 
-def _stored_ledger(spark: SparkSession, inp: Inputs, name: str) -> str:
-    """A cumulative ledger table for this run, created from the stored ledger rows."""
+def _stored_ledger(spark: SparkSession, inp: Inputs, name: str, distinct: bool = False) -> str:
+    """A cumulative ledger table for this run, created from the stored ledger rows
+    (with exact repeats once when ``distinct``)."""
     path = f"{run_dir(spark, name)}/ledger"
-    ledger_table.create(spark, path, inp.history())
+    ledger_table.create(spark, path, inp.distinct_history() if distinct else inp.history())
     return path
 
 
@@ -533,7 +534,7 @@ def reclassify_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace stored receipts present in this run by their new rows; returns the merged ledger."""
     inp = Inputs(spark, tables_dir)
-    path = _stored_ledger(spark, inp, "merge")
+    path = _stored_ledger(spark, inp, "merge", distinct=True)
     ledger_table.merge_receipts(spark, path, L.public(inp.ledger()))
     return ledger_table.read(spark, path).select(*S.LEDGER_COLUMNS)
 
