@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.receipts import GOLDEN_RULES, PROFILES, R1, R2, R3, rules_frame, ts
 from tillbook import schemas as S
-from tillbook.operators import ledger as L
 from tillbook.operators.classify import Dictionary
 from tillbook.plans import jobs
 from tillbook.plans.batch import run_batch

@@ -251,10 +251,3 @@ def basket_size_histogram(rows: DataFrame) -> DataFrame:
                 .agg(F.count_distinct("line_no").cast("int").alias("size"), F.sum("cost").alias("s")))
     return (receipts.groupBy("place", "size")
             .agg(F.count("*").alias("receipts"), F.sum("s").cast(S.SUM_COST).alias("spend")))
-
-
-def exact_repeats(history: DataFrame) -> DataFrame:
-    """Groups of stored rows equal in every column that occur two or more times."""
-    return (history.groupBy(*history.columns).agg(F.count("*").alias("copies"))
-            .where(F.col("copies") >= 2)
-            .select(*S.RECEIPT_KEY, "line_no", "load_id", "copies"))

@@ -7,7 +7,7 @@ folder inside the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas as S
@@ -254,7 +254,6 @@ def top_unclassified(ledger_rows: DataFrame, dictionary, n: int) -> DataFrame:
     agg = classified.where(F.col("keyword").isNull()).select(*per_name.columns)
     order = [F.col("lines").desc(), F.col("item_name").asc()]
     top = agg.orderBy(*order).limit(n)
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *agg.columns)
 
 
