@@ -62,14 +62,17 @@ def append(spark: SparkSession, path: str, incoming: DataFrame, load_id: int | N
     """Append ledger rows whose (source_file, doc_index, line_no) is not stored yet.
 
     The stored side contributes its three key columns only (column pruning at
-    the scan), so the check reads a small fraction of the table; a stored row
-    counts whatever month it was filed under. The table is never rewritten, so
-    running the same append twice adds nothing. Returns the rows this call
-    added, read back from the table.
+    the scan), and only keys of source files present in the batch go on to the
+    anti-join: the batch's file list is small, so the semi-join that cuts the
+    stored keys down is a broadcast and the full key set is never shuffled. A
+    stored row counts whatever month it was filed under. The table is never
+    rewritten, so running the same append twice adds nothing. Returns the rows
+    this call added, read back from the table.
     """
     load_id = new_load_id() if load_id is None else load_id
     rows = _with_month(incoming.select(*S.LEDGER_COLUMNS))
-    stored_keys = read(spark, path).select(*S.LEDGER_KEY)
+    batch_files = rows.select("source_file").distinct()
+    stored_keys = read(spark, path).select(*S.LEDGER_KEY).join(batch_files, "source_file", "left_semi")
     new = (rows.join(stored_keys, S.LEDGER_KEY, "left_anti")
            .withColumn("load_id", F.lit(load_id).cast("bigint"))
            .withColumn("loaded_at", F.current_timestamp()))
