@@ -53,9 +53,17 @@ def create(spark: SparkSession, path: str, rows: DataFrame | None = None) -> Non
     data.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
 
 
-def _overwrite_months(rows: DataFrame, path: str) -> None:
+def _overwrite_months(rows: DataFrame, path: str, months: list | None = None) -> None:
+    """Replace the month partitions present in ``rows``; listed ``months`` that
+    ``rows`` leaves empty are replaced by an empty partition (dynamic overwrite
+    alone would leave their old files in place)."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
+    if months:
+        present = {r[0] for r in rows.select(MONTH).distinct().collect()}
+        empty = rows.sparkSession.createDataFrame([], S.LEDGER_HISTORY)
+        for month in sorted(set(months) - present):
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{MONTH}={month}")
 
 
 def append(spark: SparkSession, path: str, incoming: DataFrame, load_id: int | None = None) -> DataFrame:
@@ -85,7 +93,7 @@ def rewrite_months(spark: SparkSession, path: str, months: list, new_rows: DataF
     if not months:
         return
     data = _with_month(_stored(new_rows)).where(F.col(MONTH).isin(months)).checkpoint()
-    _overwrite_months(data, path)
+    _overwrite_months(data, path, months)
 
 
 def deduplicate(spark: SparkSession, path: str) -> DataFrame:
@@ -148,4 +156,4 @@ def merge_receipts(spark: SparkSession, path: str, incoming: DataFrame, load_id:
     kept = (stored.where(F.col(MONTH).isin(months))
             .join(receipts, S.RECEIPT_KEY, "left_anti"))
     merged = kept.select(*STORED_COLUMNS, MONTH).unionByName(rows.select(*STORED_COLUMNS, MONTH)).checkpoint()
-    _overwrite_months(merged, path)
+    _overwrite_months(merged, path, months)
