@@ -121,18 +121,26 @@ def suggest_categories(lines: DataFrame, dictionary: Dictionary, name_col: str =
                        smoothing: float = 1.0) -> DataFrame:
     """Suggest (category, type) for names no keyword matches, learned from classified names.
 
-    A multinomial naive-Bayes style score over the words of a name: for every
-    word of the classified names, how often each class carries it. Words seen
-    with many classes (brands, adjectives) carry little weight, words seen with
-    one class decide. Word statistics are aggregated per (word, class), so the
-    join from unclassified names meets at most one row per class per word.
+    See ``suggest_from`` for the scoring. Names are counted once per line.
     """
     named = lines.where(F.col(name_col).isNotNull()).select(F.col(name_col).alias("item_name"))
     names = named.groupBy("item_name").agg(F.count("*").alias("lines"))
     classified = classify_best(names, dictionary, "item_name", key=("item_name",), filtered=True)
-    known = classified.where(F.col("keyword").isNotNull())
-    unknown = classified.where(F.col("keyword").isNull())
+    known = classified.where(F.col("keyword").isNotNull()).select("item_name", "lines", "category", "type")
+    unknown = classified.where(F.col("keyword").isNull()).select("item_name", "lines")
+    return suggest_from(known, unknown, smoothing)
+
+
+def suggest_from(known: DataFrame, unknown: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Score classes for ``unknown`` names (item_name, lines) from ``known`` ones
+    (item_name, lines, category, type).
 
+    A multinomial naive-Bayes style score over the words of a name: for every
+    word of the known names, how often each class carries it. Words seen with
+    many classes (brands, adjectives) carry little weight, words seen with one
+    class decide. Word statistics are aggregated per (word, class), so the join
+    from unknown names meets at most one row per class per word.
+    """
     word_class = (known.select("category", "type", "lines", F.explode(_tokens(F.col("item_name"))).alias("word"))
                   .groupBy("word", "category", "type").agg(F.sum("lines").alias("n_wc")))
     n_classes = known.select("category", "type").distinct().count()
