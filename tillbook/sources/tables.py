@@ -45,6 +45,8 @@ class StoreProfile:
     pack_rule: str
 
 
+MAX_PROFILES = 100
+
 DEFAULT_PROFILES = {
     "json": StoreProfile("json", "json store", "PLN", 1, "UTC", "whole_or_one", "strict"),
     "csv": StoreProfile("csv", "csv store", "PLN", 1, "UTC", "floor", "none"),
@@ -57,6 +59,8 @@ def store_profiles(spark: SparkSession, tables_dir: str) -> dict[str, StoreProfi
     The table is a fixed configuration table with one row per input format, so
     it is read to the Spark driver (a handful of rows) and applied as literals.
     """
-    rows = read_table(spark, tables_dir, "store_profiles").limit(1000).collect()
+    rows = read_table(spark, tables_dir, "store_profiles").limit(MAX_PROFILES + 1).collect()
+    if len(rows) > MAX_PROFILES:
+        raise ValueError(f"store_profiles holds more than {MAX_PROFILES} rows; it is one row per input format")
     found = {r["fmt"]: StoreProfile(**r.asDict()) for r in rows}
     return {**DEFAULT_PROFILES, **found}
