@@ -1,5 +1,6 @@
 """Streams: stop and restart lose or repeat nothing, and streams agree with batch runs."""
 
+import datetime as dt
 import json
 import os
 
@@ -117,3 +118,46 @@ def test_daily_spend_replaces_redelivered_documents(spark, tmp_path):
     got = {(str(r.day), r.spend, r.lines, r.receipts) for r in log.daily().collect()}
     import decimal
     assert got == {("2025-01-02", decimal.Decimal("1.00"), 1, 1), ("2024-06-01", decimal.Decimal("0.75"), 1, 1)}
+
+
+def _forget_last_commit(ckpt):
+    commits = sorted(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        path = os.path.join(ckpt, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def test_document_table_and_quarantine_monitor_survive_replay(spark, tmp_path):
+    # Made-up deliveries: r1.json arrives twice (a later, shorter version), one file is corrupt.
+    src = str(tmp_path / "src")
+    for i, rows in enumerate(BATCHES):
+        _drop(src, f"part{i}.parquet", rows)
+
+    monitor = ingest.LandingIngest(spark, str(tmp_path / "mon"), None, None, build_ledger=False)
+    ckpt = str(tmp_path / "mon_ckpt")
+    ingest.run_ingest(ingest.landing_stream(spark, src, files_per_batch=1), monitor, ckpt)
+    _forget_last_commit(ckpt)
+    ingest.run_ingest(ingest.landing_stream(spark, src, files_per_batch=1), monitor, ckpt)
+    hours = ingest.quarantine_by_hour(monitor.quarantine()).collect()
+    assert [(r.reason, r.rejected, r.files) for r in hours] == [("corrupt", 1, 1)]
+
+    docs_src = tmp_path / "docs"
+    docs_src.mkdir()
+    for i, rows in enumerate(BATCHES):
+        texts = [(path, 0, at, payload) for _, path, _, at, payload in rows if path.endswith(".json") and payload != "{"]
+        frame = spark.createDataFrame(texts, "source_file string, doc_index int, received_at timestamp, t string")
+        parsed = frame.select("source_file", "doc_index", "received_at",
+                              F.from_json("t", S.RECEIPT_DOCUMENT).alias("d")).select(
+            "source_file", "doc_index", "received_at", "d.header", "d.body")
+        parsed.coalesce(1).write.parquet(str(tmp_path / f"docstage{i}"))
+        part = [f for f in os.listdir(tmp_path / f"docstage{i}") if f.endswith(".parquet")][0]
+        os.link(tmp_path / f"docstage{i}" / part, docs_src / f"part{i}.parquet")
+    target = documents.LatestDocuments(spark, str(tmp_path / "table"), buckets=4)
+    dckpt = str(tmp_path / "doc_ckpt")
+    documents.run_foreach(documents.receipt_stream(spark, str(docs_src), files_per_batch=1), target, dckpt)
+    _forget_last_commit(dckpt)
+    documents.run_foreach(documents.receipt_stream(spark, str(docs_src), files_per_batch=1), target, dckpt)
+    got = {(r.source_file, r.received_at.replace(tzinfo=None) if r.received_at.tzinfo else r.received_at, r.n_body)
+           for r in target.table().collect()}
+    assert got == {("in/r1.json", dt.datetime(2026, 1, 4, 9), 1), ("in/r2.json", dt.datetime(2026, 1, 5, 8), 1)}
