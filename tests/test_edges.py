@@ -1,4 +1,7 @@
-"""Edge inputs: adjacency, quarantine, routing, partitioning and empty inputs."""
+"""Edge inputs: adjacency, quarantine, routing, partitioning and empty inputs.
+
+All receipts and files here are made up for the tests.
+"""
 
 import json
 
@@ -60,6 +63,7 @@ def test_header_dates(spark):
 
 
 def test_bad_inputs_are_quarantined_one_by_one(spark):
+    # Made up for the test: deliberately truncated, mistyped and malformed files beside good ones.
     good = {"header": [DATE], "body": [sale("a", 100)]}
     array = [good, {"header": [{"headerData": {"date": "2025-05-05T10:00:00.000+01:00"}}], "body": [sale("b", 5)]}]
     files = landing_frame(spark, [

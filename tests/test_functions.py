@@ -1,4 +1,7 @@
-"""Scalar rules: pack sizes, quantities, pieces, mass, timestamps, CSV dates."""
+"""Scalar rules: pack sizes, quantities, pieces, mass, timestamps, CSV dates.
+
+The values (including the malformed ones) are made up for the tests.
+"""
 
 import datetime as dt
 import decimal
