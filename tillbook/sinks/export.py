@@ -24,7 +24,13 @@ def export_csv(view: DataFrame, folder: str, single_file: bool = False) -> None:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported rows, header applied, every column as text."""
+    """The exported rows, header applied, every column as text.
+
+    Empty fields read as null and quoted empty fields ("") as empty text: the
+    reader's null marker is set to a character that never appears unquoted, so
+    the two stay apart exactly as they were written.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in S.EXPORT_COLUMNS])
     return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
-            .option("multiLine", True).csv(folder))
+            .option("multiLine", True).option("nullValue", "\u0001").option("emptyValue", "")
+            .csv(folder))
