@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,3 +52,45 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], amount: Colu
     same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], F.col("_part") == F.col("_of"))
     joined = parts.withColumn("_inside", F.coalesce(F.sum("_amount").over(inside), F.lit(0))).join(totals, same)
     return joined.select(*df.columns, (F.col("_inside") + F.col("_before")).alias(name))
+
+
+def map_with_next(documents: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Hands (doc_id, text, next text) to ``function``, where next is the document with the next lower doc_id.
+
+    The last document's next is the first. ``function`` gets each task's documents one by one and gives rows of
+    ``schema``. Texts are shuffled once, into ranges of doc_id; the highest document of a range is also sent to the
+    range above, whose lowest needs it. Null texts are empty. Rows that share a doc_id follow each other by text.
+    """
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = documents.select("doc_id").repartitionByRange(tasks, "doc_id")
+    tops = np.array(sorted(r[1] for r in ids.groupBy(F.spark_partition_id()).agg(F.max("doc_id")).collect()), np.int64)
+    ranges = max(1, len(tops))
+
+    @F.pandas_udf("array<int>")
+    def places(doc_ids: pd.Series) -> pd.Series:
+        own = np.searchsorted(tops, doc_ids)
+        return pd.Series([[k, (k + 1) % ranges] if top else [k] for k, top in zip(own.tolist(), tops[own] == doc_ids)], dtype=object)
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        before = None
+        for batch in batches:
+            for doc_id, text, lent in zip(batch["doc_id"], batch["text"], batch["_lent"]):
+                if before is not None:
+                    yield (*before, text)
+                before = None if lent else (doc_id, text)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
+        names = [c.split()[0] for c in schema.split(",")]
+        for row in function(pairs(batches)):
+            rows.append(row)
+            if len(rows) == 1000:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
+
+    sent = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), places("doc_id").alias("_places"))
+            .select("doc_id", "text", F.posexplode("_places").alias("_lent", "_place")).withColumn("_lent", F.col("_lent") > 0))
+    return (sent.repartitionById(ranges, "_place").sortWithinPartitions("_lent", F.desc("doc_id"), "text")
+            .mapInPandas(run, schema))
