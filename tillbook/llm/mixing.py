@@ -115,7 +115,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0)
     end = F.least(F.col("row_no") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
     parts = parts.select("source_no", "block", "doc_id", "row_no", (begin - F.col("row_no")).alias("start"), (end - begin).alias("length"),
                          (begin - F.col("block") * BLOCK_WORDS).alias("offset"))
-    spans = _slots(sources, seed).join(parts, ["source_no", "block"])
+    # both sides grow with the data, which the size that Spark guesses for generated rows does not show
+    spans = _slots(sources, seed).join(parts.hint("merge"), ["source_no", "block"])
     return spans.select("shard", "slot", "offset", "doc_id", "row_no", "start", "length", "pass"), laid.drop("source_no")
 
 
