@@ -30,7 +30,7 @@ HASHES = 96
 #: Hashes compared between two looks at the odds, and the odds below which a pair is dropped.
 LOOK, TOLERANCE = 16, 1e-4
 #: Classes in a block of a large bucket or group.
-BLOCK = 1000
+BLOCK = 500
 SLICE = 1 << 20
 
 _SPACE = np.zeros(256, bool)
@@ -161,11 +161,12 @@ def _whole_groups(batches: Iterator[pd.DataFrame], key: str, rows: int = 20_000)
 def _in_blocks(rows: DataFrame, key: str, member: str, sizes: DataFrame) -> DataFrame:
     """Adds _pair, one value for each pair of blocks of a key's rows, and _block, 0 or 1 in such a pair.
 
-    A key of BLOCK rows or fewer is one block. ``sizes`` has the key and its number of rows, n.
+    A key of BLOCK rows or fewer is one block. ``sizes`` has the key and its number of rows, n. It grows with the data,
+    so it is never broadcast.
     """
     blocks = F.ceil(F.col("n") / BLOCK)
     own = F.pmod(F.xxhash64(member), F.col("_blocks"))
-    return (rows.join(sizes, key).withColumn("_blocks", blocks).withColumn("_own", own)
+    return (rows.join(sizes.hint("merge"), key).withColumn("_blocks", blocks).withColumn("_own", own)
             .withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("_pair", F.xxhash64(key, F.least("_own", "_with"), F.greatest("_own", "_with")))
             .withColumn("_block", F.when(F.col("_own") > F.col("_with"), 1).otherwise(0)).withColumn("_alone", F.col("_own") == F.col("_with"))
@@ -203,9 +204,10 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
             a, b = _joined_in_buckets(rows["_pair"].to_numpy(), rows["first_id"].to_numpy(), found, needed)
             yield pd.DataFrame({"a": a, "b": b})
 
-    members = classes.select("first_id", "signature", F.explode("bands").alias("band"))
+    members = classes.select("first_id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = _in_blocks(members, "band", "first_id", sizes).select("_pair", "first_id", "signature")
+    blocks = (_in_blocks(members, "band", "first_id", sizes).select("_pair", "first_id")
+              .join(classes.select("first_id", "signature").hint("merge"), "first_id"))
     return connected_components(blocks.repartition("_pair").sortWithinPartitions("_pair").mapInPandas(compare, "a long, b long"))
 
 
@@ -255,7 +257,7 @@ def _verified(documents: DataFrame, grouped: DataFrame, threshold: float) -> Dat
 
     sizes = grouped.groupBy("component").agg(F.count("*").alias("n"))
     members = _in_blocks(grouped, "component", "first_id", sizes)
-    texts = documents.select("doc_id", "text").join(members, F.col("doc_id") == F.col("first_id"))
+    texts = documents.select("doc_id", "text").join(members.hint("merge"), F.col("doc_id") == F.col("first_id"))
     return (texts.select("_pair", "_block", "_alone", "doc_id", "copies", "grams", "text").repartition("_pair")
             .sortWithinPartitions("_pair").mapInPandas(verify, "doc_id long, least long, links long"))
 
