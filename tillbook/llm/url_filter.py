@@ -103,7 +103,10 @@ def learn(pages: DataFrame, unwanted: frozenset[str] = UNWANTED, vocabulary: int
     names = F.regexp_extract_all(F.concat_ws(" ", F.regexp_replace("host", r"\.[^.]*$", ""), F.lower("path")), F.lit("[a-z]+"), F.lit(0))
     alone = (parts.select(F.explode(names).alias("word")).groupBy("word").count()
              .orderBy(F.desc("count"), "word").limit(vocabulary).collect())
-    known = {r["word"]: r["count"] for r in alone if len(r["word"]) <= LONGEST_WORD}
+    certain = UrlModel(dict.fromkeys(unwanted | COMMON, 1))
+    # a name made of nothing but certain words is no word itself, however often it occurs
+    known = {r["word"]: r["count"] for r in alone if len(r["word"]) <= LONGEST_WORD
+             and (r["word"] in certain.words or not certain.words.keys() >= set(certain.split(r["word"])))}
     usual = max(known.values(), default=1)
     splitter = UrlModel({**known, **{w: max(known.get(w, 0), usual) for w in unwanted | COMMON}})
 
