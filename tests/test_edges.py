@@ -97,6 +97,18 @@ def test_bad_inputs_are_quarantined_one_by_one(spark):
     assert good_lines == {1: "a", 6: "f, g"}
 
 
+def test_text_after_a_document_and_numbers_for_text_are_rejected(spark):
+    # Made up for the test: one valid document, damaged in different ways.
+    good = json.dumps({"header": [DATE], "body": [sale("a", 100)]})
+    texts = {"corrupt": [good + "]", good + "] more", good + "}", good + "}, {", good + " more", "[" + good + "]]", good + ","],
+             "bad_type": [good.replace('"a"', "123"), good.replace('"a"', '{"x": 1}'), good.replace('"a"', "true")],
+             None: [good, f" {good}\n", f"[{good}, {good}]", good.replace('"a"', "null")]}
+    cases = [(reason, text) for reason, some in texts.items() for text in some]
+    files = landing_frame(spark, [(i, f"in/{i}.json", text, ts(2025, 1, 3)) for i, (_, text) in enumerate(cases)])
+    found = {r.file_id: r.reject for r in landing.json_documents(landing.route(files)).collect()}
+    assert found == {i: reason for i, (reason, _) in enumerate(cases)}
+
+
 def test_partitioning_does_not_change_results(spark, sf001):
     from tillbook.plans.inputs import Inputs
     inp = Inputs(spark, sf001)

@@ -161,3 +161,12 @@ def test_document_table_and_quarantine_monitor_survive_replay(spark, tmp_path):
     got = {(r.source_file, r.received_at.replace(tzinfo=None) if r.received_at.tzinfo else r.received_at, r.n_body)
            for r in target.table().collect()}
     assert got == {("in/r1.json", dt.datetime(2026, 1, 4, 9), 1), ("in/r2.json", dt.datetime(2026, 1, 5, 8), 1)}
+
+
+def test_streams_read_a_table_of_many_files_whole(spark, sf0001, tmp_path):
+    """The same rows stored as one file and as a folder of parts give the same stream results."""
+    for name in ("landing_files", "json_receipts", "keyword_rules", "store_profiles"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.incremental_ingest, jobs.stream_quarantine_monitor, jobs.stream_latest_documents, jobs.streaming_daily_spend):
+        one, many = job(spark, sf0001), job(spark, str(tmp_path))
+        assert one.count() > 0 and sorted(map(str, one.collect())) == sorted(map(str, many.collect())), job.__name__

@@ -26,6 +26,7 @@ from tillbook.sinks import export, ledger_table
 from tillbook.sources import deliveries, landing
 from tillbook.streaming import daily, documents, ingest
 from tillbook.sources.dictionary import dictionary_findings
+from tillbook.sources.tables import stream_path
 
 KEY = S.LEDGER_KEY
 
@@ -556,7 +557,7 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     out = run_dir(spark, "ingest")
     work = ingest.LandingIngest(spark, out, inp.dictionary, inp.profiles)
-    stream = ingest.landing_stream(spark, tables_dir, glob="landing_files.parquet", files_per_batch=1)
+    stream = ingest.landing_stream(spark, stream_path(tables_dir, "landing_files"))
     ingest.run_ingest(stream, work, f"{out}/checkpoint")
     return work.ledger()
 
@@ -565,7 +566,7 @@ def stream_quarantine_monitor(spark: SparkSession, tables_dir: str) -> DataFrame
     """Rejected landing inputs per arrival hour and reason, counted as files stream in."""
     out = run_dir(spark, "quarantine-monitor")
     work = ingest.LandingIngest(spark, out, None, None, build_ledger=False)
-    stream = ingest.landing_stream(spark, tables_dir, glob="landing_files.parquet", files_per_batch=1)
+    stream = ingest.landing_stream(spark, stream_path(tables_dir, "landing_files"))
     ingest.run_ingest(stream, work, f"{out}/checkpoint")
     return ingest.quarantine_by_hour(work.quarantine())
 
@@ -574,7 +575,7 @@ def stream_latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A table of the current delivery of each JSON document, upserted as receipts stream in."""
     out = run_dir(spark, "latest-documents")
     target = documents.LatestDocuments(spark, f"{out}/documents")
-    stream = documents.receipt_stream(spark, tables_dir, glob="json_receipts.parquet", files_per_batch=1)
+    stream = documents.receipt_stream(spark, stream_path(tables_dir, "json_receipts"))
     documents.run_foreach(stream, target, f"{out}/checkpoint")
     return target.table()
 
@@ -583,7 +584,7 @@ def streaming_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily JSON-store spending kept current as receipts stream in (late and re-delivered too)."""
     inp = Inputs(spark, tables_dir)
     out = run_dir(spark, "daily-spend")
-    stream = documents.receipt_stream(spark, tables_dir, glob="json_receipts.parquet", files_per_batch=1)
+    stream = documents.receipt_stream(spark, stream_path(tables_dir, "json_receipts"))
     deltas = daily.daily_deltas(daily.document_contributions(stream, inp.json_profile))
     log = daily.DeltaLog(spark, f"{out}/deltas")
     documents.run_foreach(deltas, log, f"{out}/checkpoint")

@@ -32,6 +32,12 @@ RECEIPT_DOCUMENT_CHECKED = T.StructType(
     RECEIPT_DOCUMENT.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
 
+# The same fields with the text ones left as they are in the JSON, to tell text from numbers and objects.
+RECEIPT_TEXT_FIELDS = (
+    "header array<struct<headerData: struct<date: variant>, note: variant>>, "
+    "body array<struct<sellLine: struct<name: variant, quantity: variant>, note: variant>>"
+)
+
 # CSV receipt fields, bound by position; the header row is never trusted.
 CSV_FIELDS = ["item_name", "quantity", "price", "discount_value", "discount", "time", "date"]
 

@@ -23,6 +23,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """The table's path for a file stream, as a pattern that matches nothing else.
+
+    File streams take a folder or a pattern, but not the path of one file; the pattern fits a table of either form.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; project and cast to the declared schema when there is one."""
     df = spark.read.parquet(table_path(tables_dir, name))
@@ -45,8 +53,6 @@ class StoreProfile:
     pack_rule: str
 
 
-MAX_PROFILES = 100
-
 DEFAULT_PROFILES = {
     "json": StoreProfile("json", "json store", "PLN", 1, "UTC", "whole_or_one", "strict"),
     "csv": StoreProfile("csv", "csv store", "PLN", 1, "UTC", "floor", "none"),
@@ -56,11 +62,8 @@ DEFAULT_PROFILES = {
 def store_profiles(spark: SparkSession, tables_dir: str) -> dict[str, StoreProfile]:
     """The store profiles, keyed by format.
 
-    The table is a fixed configuration table with one row per input format, so
-    it is read to the Spark driver (a handful of rows) and applied as literals.
+    Only the rows of known formats are read to the Spark driver, and applied as literals.
     """
-    rows = read_table(spark, tables_dir, "store_profiles").limit(MAX_PROFILES + 1).collect()
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"store_profiles holds more than {MAX_PROFILES} rows; it is one row per input format")
+    rows = read_table(spark, tables_dir, "store_profiles").where(F.col("fmt").isin(*DEFAULT_PROFILES)).collect()
     found = {r["fmt"]: StoreProfile(**r.asDict()) for r in rows}
     return {**DEFAULT_PROFILES, **found}
