@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from tests.receipts import GOLDEN_RULES, PROFILES, json_receipt_rows, landing_frame, rules_frame, ts
+from tillbook import schemas as S
 from tillbook.operators import body as B
 from tillbook.operators import ledger as L
 from tillbook.operators.classify import Dictionary, classify_best
@@ -109,6 +110,15 @@ def test_text_after_a_document_and_numbers_for_text_are_rejected(spark):
     assert found == {i: reason for i, (reason, _) in enumerate(cases)}
 
 
+def test_a_value_that_moves_to_another_field_is_a_change(spark):
+    # Made up for the test: the second arrival has the same text one field further on.
+    rows = [("a.csv", 1, "x", "2", None, ts(2025, 1, 3)), ("a.csv", 1, "x", None, "2", ts(2025, 1, 4))]
+    lines = spark.createDataFrame(rows, "source_file string, line_no int, item_name string, quantity string, price string, received_at timestamp")
+    lines = lines.withColumns({c: F.lit(None).cast("string") for c in ("discount_value", "discount", "time", "date")})
+    documents = spark.createDataFrame([], S.JSON_RECEIPTS)
+    assert deliveries.delivery_report(documents, lines).first()["changed"]
+
+
 def test_partitioning_does_not_change_results(spark, sf001):
     from tillbook.plans.inputs import Inputs
     inp = Inputs(spark, sf001)

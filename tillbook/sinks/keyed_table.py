@@ -24,7 +24,9 @@ def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -43,7 +43,9 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(S.LEDGER_HISTORY.fields + [T.StructField(MONTH, T.StringType())])
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return _empty(spark)
 
 

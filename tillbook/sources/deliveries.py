@@ -54,7 +54,8 @@ def delivery_report(json_receipts: DataFrame, csv_lines: DataFrame) -> DataFrame
 
     # A CSV delivery's content is its set of distinct lines: fingerprint that set
     # with two order-independent hash sums, then compare fingerprints across arrivals.
-    line_cols = ["line_no"] + S.CSV_FIELDS
+    # Hashes pass over nulls, so which fields are null is hashed as well.
+    line_cols = ["line_no", *S.CSV_FIELDS, *[F.isnull(c) for c in S.CSV_FIELDS]]
     h1 = F.xxhash64(*line_cols).cast("decimal(38,0)")
     h2 = F.hash(*line_cols).cast("decimal(38,0)")
     distinct_lines = (csv_lines.groupBy("source_file", "received_at", "line_no")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook import schemas as S
 from tillbook.sinks import keyed_table
@@ -34,9 +35,9 @@ class LatestDocuments:
         keyed_table.upsert_latest(self.spark, self.path, rows, KEY, "received_at", self.buckets)
 
     def table(self) -> DataFrame:
-        schema = "source_file string, doc_index int, received_at timestamp, n_body int"
-        from pyspark.sql.types import _parse_datatype_string
-        return keyed_table.read(self.spark, self.path, _parse_datatype_string(schema)).drop(keyed_table.BUCKET)
+        schema = (T.StructType().add("source_file", "string").add("doc_index", "integer")
+                  .add("received_at", "timestamp").add("n_body", "integer"))
+        return keyed_table.read(self.spark, self.path, schema).drop(keyed_table.BUCKET)
 
 
 def run_foreach(stream: DataFrame, target, checkpoint: str):
