@@ -6,6 +6,8 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.receipts import GOLDEN_RULES, PROFILES, R1, R2, R3, rules_frame, ts
@@ -112,12 +114,38 @@ def test_daily_spend_replaces_redelivered_documents(spark, tmp_path):
         part = [f for f in os.listdir(tmp_path / f"stage{i}") if f.endswith(".parquet")][0]
         os.link(tmp_path / f"stage{i}" / part, src / f"part{i}.parquet")
     stream = documents.receipt_stream(spark, str(src), files_per_batch=1)
-    log = daily.DeltaLog(spark, str(tmp_path / "deltas"))
-    documents.run_foreach(daily.daily_deltas(daily.document_contributions(stream, PROFILES["json"])), log,
-                          str(tmp_path / "ckpt"))
-    got = {(str(r.day), r.spend, r.lines, r.receipts) for r in log.daily().collect()}
+    target, ckpt = daily.latest_contributions(spark, str(tmp_path / "contributions")), str(tmp_path / "ckpt")
+    contributions = daily.document_contributions(stream, PROFILES["json"])
     import decimal
-    assert got == {("2025-01-02", decimal.Decimal("1.00"), 1, 1), ("2024-06-01", decimal.Decimal("0.75"), 1, 1)}
+    for _ in range(2):  # the second run repeats the last batch
+        documents.run_foreach(contributions, target, ckpt)
+        got = {(str(r.day), r.spend, r.lines, r.receipts) for r in daily.daily_spend(target.table()).collect()}
+        assert got == {("2025-01-02", decimal.Decimal("1.00"), 1, 1), ("2024-06-01", decimal.Decimal("0.75"), 1, 1)}
+        _forget_last_commit(ckpt)
+
+
+def test_receipt_files_are_booked_and_retired_after_their_batch(spark, tmp_path):
+    src, archive = tmp_path / "in", tmp_path / "archive"
+    src.mkdir()
+    (src / "r1.json").write_text(json.dumps(R1), encoding="utf-8")
+    (src / "r3.csv").write_text(R3, encoding="utf-8")
+    work = ingest.LandingIngest(spark, str(tmp_path / "out"), Dictionary(keyword_rows(rules_frame(spark, GOLDEN_RULES))), PROFILES)
+
+    def take(target):
+        stream = ingest.receipt_file_stream(spark, str(src), files_per_batch=1, retire="archive", archive_dir=str(archive))
+        ingest.run_ingest(stream, target, str(tmp_path / "ckpt"))
+
+    def fail(batch, batch_id):
+        raise RuntimeError("stopped before the commit")
+    with pytest.raises(StreamingQueryException):
+        take(fail)
+    assert sorted(p.name for p in src.iterdir()) == ["r1.json", "r3.csv"]
+    take(work)
+    assert work.ledger().count() == 8
+    (src / "r2.json").write_text(json.dumps(R2), encoding="utf-8")
+    take(work)
+    assert work.ledger().count() == 9
+    assert len(list(src.iterdir())) < 3
 
 
 def _forget_last_commit(ckpt):
@@ -153,11 +181,12 @@ def test_document_table_and_quarantine_monitor_survive_replay(spark, tmp_path):
         parsed.coalesce(1).write.parquet(str(tmp_path / f"docstage{i}"))
         part = [f for f in os.listdir(tmp_path / f"docstage{i}") if f.endswith(".parquet")][0]
         os.link(tmp_path / f"docstage{i}" / part, docs_src / f"part{i}.parquet")
-    target = documents.LatestDocuments(spark, str(tmp_path / "table"), buckets=4)
+    target = documents.latest_documents(spark, str(tmp_path / "table"))
     dckpt = str(tmp_path / "doc_ckpt")
-    documents.run_foreach(documents.receipt_stream(spark, str(docs_src), files_per_batch=1), target, dckpt)
+    sizes = documents.document_sizes(documents.receipt_stream(spark, str(docs_src), files_per_batch=1))
+    documents.run_foreach(sizes, target, dckpt)
     _forget_last_commit(dckpt)
-    documents.run_foreach(documents.receipt_stream(spark, str(docs_src), files_per_batch=1), target, dckpt)
+    documents.run_foreach(sizes, target, dckpt)
     got = {(r.source_file, r.received_at.replace(tzinfo=None) if r.received_at.tzinfo else r.received_at, r.n_body)
            for r in target.table().collect()}
     assert got == {("in/r1.json", dt.datetime(2026, 1, 4, 9), 1), ("in/r2.json", dt.datetime(2026, 1, 5, 8), 1)}

@@ -3,10 +3,12 @@
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillbook import schemas as S
-from tillbook.sinks import keyed_table, ledger_table
+from tillbook.sinks import ledger_table
+from tillbook.streaming.batch_tables import LatestRows
 
 D = decimal.Decimal
 UTC = dt.timezone.utc
@@ -63,15 +65,46 @@ def test_reclassify_changes_only_the_class(spark, tmp_path):
             "purchase_month", F.date_format("purchased_at", "yyyy-MM"))).count() == 0
 
 
-def test_upsert_keeps_latest_row_and_is_repeatable(spark, tmp_path):
-    path = str(tmp_path / "docs")
+def test_rewrites_that_stop_before_publishing_change_nothing(spark, tmp_path, monkeypatch):
+    rows = [_row("a", 0, 0, "1.00"), _row("a", 0, 0, "1.00"), _row("b", 0, 0, "2.00", month=2)]
+    path = _table(spark, tmp_path, rows)
+    before = _content(spark, path)
+    incoming = spark.createDataFrame([_row("b", 0, 0, "9.00", month=4)[:15]], S.LEDGER)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr(ledger_table, "_publish", stop)
+        for rewrite in (lambda: ledger_table.merge_receipts(spark, path, incoming), lambda: ledger_table.deduplicate(spark, path)):
+            with pytest.raises(KeyboardInterrupt):
+                rewrite()
+            assert _content(spark, path) == before
+    ledger_table.merge_receipts(spark, path, incoming)
+    ledger_table.deduplicate(spark, path)
+    assert [(r[0], r[6]) for r in _content(spark, path)] == [("a", D("1.00")), ("b", D("9.00"))]
+
+
+def test_rows_stored_elsewhere_are_read_but_not_copied(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    base = spark.createDataFrame([_row("a", 0, 0, "1.00"), _row("b", 0, 0, "2.00", month=2)], S.LEDGER_HISTORY)
+    incoming = spark.createDataFrame([r[:15] for r in [_row("a", 0, 0, "1.00"), _row("a", 0, 1, "5.00")]], S.LEDGER)
+    assert [r.cost for r in ledger_table.append(spark, path, incoming, base=base).collect()] == [D("5.00")]
+    assert ledger_table.append(spark, path, incoming, base=base).count() == 0
+    assert len(_content(spark, path)) == 1
+    ledger_table.merge_receipts(spark, path, spark.createDataFrame([_row("b", 0, 0, "7.00", month=2)[:15]], S.LEDGER), base=base)
+    costs = sorted(r.cost for r in ledger_table.read(spark, path, base).collect())
+    assert costs == [D("1.00"), D("5.00"), D("7.00")]
+
+
+def test_latest_rows_survive_replayed_batches(spark, tmp_path):
     schema = "k string, at timestamp, n int"
     first = spark.createDataFrame([("x", dt.datetime(2025, 1, 1, tzinfo=UTC), 1),
                                    ("y", dt.datetime(2025, 1, 1, tzinfo=UTC), 2)], schema)
     later = spark.createDataFrame([("x", dt.datetime(2025, 1, 2, tzinfo=UTC), 5),
                                    ("y", dt.datetime(2024, 1, 1, tzinfo=UTC), 9)], schema)
-    keyed_table.upsert_latest(spark, path, first, ["k"], "at", buckets=4)
-    keyed_table.upsert_latest(spark, path, later, ["k"], "at", buckets=4)
-    keyed_table.upsert_latest(spark, path, later, ["k"], "at", buckets=4)
-    got = {r.k: r.n for r in keyed_table.read(spark, path, first.schema).collect()}
+    table = LatestRows(spark, str(tmp_path / "docs"), first.schema, ["k"], "at")
+    table(first, 0)
+    table(later, 1)
+    table(later, 1)
+    got = {r.k: r.n for r in table.table().collect()}
     assert got == {"x": 5, "y": 2}

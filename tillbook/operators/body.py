@@ -41,6 +41,18 @@ def body_elements(body: Column) -> Column:
     return F.transform(F.coalesce(body, F.array()), one)
 
 
+def sale_hundredths(body: Column) -> Column:
+    """The net cost in hundredths of each sale element (null when unknown), in one light pass."""
+    def one(x, i):
+        nxt = F.get(body, i + 1)
+        applied = _is_discount_element(nxt) & nxt["discountLine"]["isDiscount"].isNotNull()
+        net = F.when(F.coalesce(applied, F.lit(False)), x["sellLine"]["total"] - nxt["discountLine"]["value"]) \
+            .otherwise(x["sellLine"]["total"])
+        return F.struct(x["sellLine"].isNotNull().alias("sale"), net.alias("c"))
+    sales = F.filter(F.transform(F.coalesce(body, F.array()), one), lambda e: e["sale"])
+    return F.transform(sales, lambda e: e["c"].cast("bigint"))
+
+
 def unnest_body(docs: DataFrame) -> DataFrame:
     """One row per body element: (source_file, doc_index, line_no, kind)."""
     return (docs.select("source_file", "doc_index", F.inline(body_elements(F.col("body"))))

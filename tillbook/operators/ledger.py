@@ -18,6 +18,7 @@ from tillbook.functions import dates as D
 from tillbook.functions import numbers as N
 from tillbook.operators.body import sale_lines
 from tillbook.operators.classify import Dictionary, classify_best
+from tillbook.sources.deliveries import of_latest_delivery
 from tillbook.sources.tables import StoreProfile
 
 # Internal columns carried next to the ledger columns.
@@ -130,6 +131,22 @@ def csv_ledger_rows(lines: DataFrame, dictionary: Dictionary, profile: StoreProf
     return _finish(csv_line_rows(lines, profile), "csv", profile, dictionary, F.col("time"))
 
 
+def undated_documents(json_receipts: DataFrame) -> DataFrame:
+    """Current JSON documents that the ledger cannot book for want of a date: position, reason and raw text."""
+    undated = json_receipts.where(D.parse_instant(first_header_date(F.col("header"))).isNull())
+    return (of_latest_delivery(undated, json_receipts, S.RECEIPT_KEY).dropDuplicates(S.RECEIPT_KEY)
+            .select(*S.RECEIPT_KEY, F.lit(None).cast("int").alias("line_no"), F.lit("no_date").alias("reason"),
+                    F.to_json(F.struct("header", "body")).alias("raw")))
+
+
+def bad_csv_lines(csv_lines: DataFrame) -> DataFrame:
+    """Current CSV lines that the ledger cannot book: position, reason ('bad_number' or 'bad_date') and raw text."""
+    bad = csv_checked(csv_lines).where(F.col("reject").isNotNull())
+    return (of_latest_delivery(bad, csv_lines, ["source_file"]).dropDuplicates(["source_file", "line_no"])
+            .select("source_file", F.lit(0).alias("doc_index"), "line_no", F.col("reject").alias("reason"),
+                    F.to_csv(F.struct(*S.CSV_FIELDS)).alias("raw")))
+
+
 def public(ledger: DataFrame) -> DataFrame:
     """Only the stored-ledger columns."""
     return ledger.select(*S.LEDGER_COLUMNS)

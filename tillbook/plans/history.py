@@ -46,17 +46,17 @@ def monthly_spend_by_store(rows: DataFrame) -> DataFrame:
 def daily_spend(rows: DataFrame) -> DataFrame:
     """Spend per day and place over the whole covered span, zero on days without purchases.
 
-    The span's two bounds are read first; the calendar is then generated per
-    place, so it grows with the number of days covered, not with the data.
+    The calendar is generated per place, from the first to the last day of all
+    places, so it grows with the number of days covered, not with the data.
     """
     daily = (rows.withColumn("day", F.to_date("purchased_at"))
              .groupBy("day", "place")
              .agg(_spend().alias("spend"), F.count_distinct("source_file", "doc_index").alias("receipts")))
-    lo, hi = daily.agg(F.min("day"), F.max("day")).first()
-    if lo is None:
-        return daily.select("day", "place", "spend", "receipts")
-    grid = daily.select("place").distinct().select(
-        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"), "place")
+    # One row per place, so a single task can hold them all.
+    everywhere = Window.partitionBy(F.lit(0))
+    places = daily.groupBy("place").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    grid = places.select("place", F.min("first").over(everywhere).alias("first"), F.max("last").over(everywhere).alias("last")) \
+        .select(F.explode(F.sequence("first", "last")).alias("day"), "place")
     return (grid.join(daily, ["day", "place"], "left")
             .select("day", "place", F.coalesce("spend", F.lit(0)).cast(S.SUM_COST).alias("spend"),
                     F.coalesce("receipts", F.lit(0)).alias("receipts")))
@@ -115,17 +115,19 @@ def price_change_alerts(rows: DataFrame, rise: float = 0.10) -> DataFrame:
 def price_outliers(rows: DataFrame, min_rows: int = 5, k: float = 5.0) -> DataFrame:
     """Lines whose unit price is more than k median absolute deviations from the product's median.
 
-    Exact medians per (item_name, place) come from ``percentile``, whose
-    buffer holds the distinct values of a group with their counts, so a
-    very frequent product costs memory by its number of distinct prices only.
+    Exact medians per (item_name, place) come from the distinct prices and how
+    often each was paid, so a very frequent product costs memory by its number
+    of distinct prices only, and only outlying prices are joined to the lines.
     """
     priced = _unit_priced(rows)
     g = ["item_name", "place"]
-    med = (priced.groupBy(*g).agg(F.count("*").alias("n"), F.percentile("unit_price", 0.5).alias("median_price"))
-           .where(F.col("n") >= min_rows))
-    dev = priced.join(med, g).withColumn("dev", F.abs(F.col("unit_price") - F.col("median_price")))
-    mad = dev.groupBy(*g).agg(F.percentile("dev", 0.5).alias("mad"))
-    return (dev.join(mad, g).where((F.col("mad") > 0) & (F.col("dev") > F.lit(k) * F.col("mad")))
+    prices = priced.groupBy(*g, "unit_price").agg(F.count("*").alias("n"))
+    med = (prices.groupBy(*g).agg(F.sum("n").alias("lines"), F.percentile("unit_price", 0.5, F.col("n")).alias("median_price"))
+           .where(F.col("lines") >= min_rows))
+    dev = prices.join(med, g).withColumn("dev", F.abs(F.col("unit_price") - F.col("median_price")))
+    mad = dev.groupBy(*g).agg(F.percentile("dev", 0.5, F.col("n")).alias("mad"))
+    far = dev.join(mad, g).where((F.col("mad") > 0) & (F.col("dev") > F.lit(k) * F.col("mad")))
+    return (priced.join(far.select(*g, "unit_price", "median_price", "mad"), [*g, "unit_price"])
             .select(*S.RECEIPT_KEY, "line_no", "item_name", "place", "unit_price",
                     F.col("median_price").cast("double"), F.col("mad").cast("double")))
 

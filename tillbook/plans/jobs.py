@@ -39,14 +39,31 @@ def item_cost_and_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(*KEY, "item_name", "cost", "discount", "category", "type", "purchased_at")
 
 
+def _quarantined(spark: SparkSession, rejected: DataFrame, name: str) -> DataFrame:
+    """Rejected input, written to a quarantine table of this run."""
+    path = f"{run_dir(spark, name)}/quarantine"
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
+
+
 def json_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ledger rows of the current JSON receipt documents (one per sale line of a dated document)."""
-    return L.public(Inputs(spark, tables_dir).json_ledger())
+    """Ledger rows of the current JSON receipt documents (one per sale line of a dated document).
+
+    Documents without a usable date are written to the run's quarantine.
+    """
+    inp = Inputs(spark, tables_dir)
+    _quarantined(spark, L.undated_documents(inp.table("json_receipts")), "json-ledger")
+    return L.public(inp.json_ledger())
 
 
 def csv_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ledger rows of the current CSV till lines that pass the number and date checks."""
-    return L.public(Inputs(spark, tables_dir).csv_ledger())
+    """Ledger rows of the current CSV till lines that pass the number and date checks.
+
+    The other lines are written to the run's quarantine.
+    """
+    inp = Inputs(spark, tables_dir)
+    _quarantined(spark, L.bad_csv_lines(inp.table("csv_receipt_lines")), "csv-ledger")
+    return L.public(inp.csv_ledger())
 
 
 def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,8 +424,7 @@ def reconcile_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dated JSON receipt: ledger cost against sale totals minus applied discounts."""
     inp = Inputs(spark, tables_dir)
     timed = L.with_document_times(inp.documents, inp.json_profile.tz).where(F.col("purchased_at").isNotNull())
-    sales = inp.json_sales().where(F.col("purchased_at").isNotNull())
-    return R.reconcile_receipts(timed, sales)
+    return R.reconcile_receipts(timed, inp.json_ledger())
 
 
 def csv_file_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,9 +480,9 @@ def _parsed_landing(files: DataFrame):
 
 
 def quarantine_bad_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected landing file, document or line with its reason."""
+    """Every rejected landing file, document or line with its reason, from the quarantine table that the job writes."""
     docs, lines = _parsed_landing(_first_routed(Inputs(spark, tables_dir)))
-    return landing.quarantine(docs, lines).select("file_id", "file_path", "doc_index", "line_no", "reason")
+    return _quarantined(spark, landing.quarantine(docs, lines), "landing").select("file_id", "file_path", "doc_index", "line_no", "reason")
 
 
 def landing_intake_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,19 +508,10 @@ def landing_intake_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- jobs that write ---------------------------------------------------------------
 
-def _stored_ledger(spark: SparkSession, inp: Inputs, name: str, distinct: bool = False) -> str:
-    """A cumulative ledger table for this run, created from the stored ledger rows
-    (with exact repeats once when ``distinct``)."""
-    path = f"{run_dir(spark, name)}/ledger"
-    ledger_table.create(spark, path, inp.distinct_history() if distinct else inp.history())
-    return path
-
-
 def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the run's ledger rows to the cumulative ledger; returns the rows added."""
     inp = Inputs(spark, tables_dir)
-    path = _stored_ledger(spark, inp, "append")
-    return ledger_table.append(spark, path, L.public(inp.ledger()))
+    return ledger_table.append(spark, run_dir(spark, "append"), L.public(inp.ledger()), base=inp.history())
 
 
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,36 +524,33 @@ def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_ledger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the stored ledger without exact repeated rows; returns the repeated groups."""
     inp = Inputs(spark, tables_dir)
-    return ledger_table.deduplicate(spark, _stored_ledger(spark, inp, "dedupe"))
+    return ledger_table.deduplicate(spark, run_dir(spark, "dedupe"), base=inp.history())
 
 
 def reclassify_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-apply the current dictionary to every stored row; returns the rows whose class changed."""
     inp = Inputs(spark, tables_dir)
-    path = _stored_ledger(spark, inp, "reclassify")
 
     def classify(names: DataFrame) -> DataFrame:
         out = _classify_best(names, inp.dictionary, "item_name", key=("item_name",))
         return out.select("item_name", F.col("category").alias("new_category"), F.col("type").alias("new_type"))
-    return ledger_table.reclassify(spark, path, classify)
+    return ledger_table.reclassify(spark, run_dir(spark, "reclassify"), classify, base=inp.history())
 
 
 def refresh_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace stored receipts present in this run by their new rows; returns the merged ledger."""
     inp = Inputs(spark, tables_dir)
-    path = _stored_ledger(spark, inp, "merge", distinct=True)
-    ledger_table.merge_receipts(spark, path, L.public(inp.ledger()))
-    return ledger_table.read(spark, path).select(*S.LEDGER_COLUMNS)
+    path, stored = run_dir(spark, "merge"), inp.distinct_history()
+    ledger_table.merge_receipts(spark, path, L.public(inp.ledger()), base=stored)
+    return ledger_table.read(spark, path, stored).select(*S.LEDGER_COLUMNS)
 
 
 def batch_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole run over landing files; returns this run's ledger rows."""
     inp = Inputs(spark, tables_dir)
     out = run_dir(spark, "batch")
-    ledger_path = f"{out}/ledger"
-    ledger_table.create(spark, ledger_path, inp.history())
-    result = run_batch(spark, inp.table("landing_files"), inp.dictionary, inp.profiles, ledger_path,
-                       f"{out}/quarantine", f"{out}/export")
+    result = run_batch(spark, inp.table("landing_files"), inp.dictionary, inp.profiles, f"{out}/ledger",
+                       f"{out}/quarantine", f"{out}/export", inp.history())
     return result.rows
 
 
@@ -574,9 +578,9 @@ def stream_quarantine_monitor(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A table of the current delivery of each JSON document, upserted as receipts stream in."""
     out = run_dir(spark, "latest-documents")
-    target = documents.LatestDocuments(spark, f"{out}/documents")
+    target = documents.latest_documents(spark, f"{out}/documents")
     stream = documents.receipt_stream(spark, stream_path(tables_dir, "json_receipts"))
-    documents.run_foreach(stream, target, f"{out}/checkpoint")
+    documents.run_foreach(documents.document_sizes(stream), target, f"{out}/checkpoint")
     return target.table()
 
 
@@ -584,8 +588,7 @@ def streaming_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily JSON-store spending kept current as receipts stream in (late and re-delivered too)."""
     inp = Inputs(spark, tables_dir)
     out = run_dir(spark, "daily-spend")
+    target = daily.latest_contributions(spark, f"{out}/contributions")
     stream = documents.receipt_stream(spark, stream_path(tables_dir, "json_receipts"))
-    deltas = daily.daily_deltas(daily.document_contributions(stream, inp.json_profile))
-    log = daily.DeltaLog(spark, f"{out}/deltas")
-    documents.run_foreach(deltas, log, f"{out}/checkpoint")
-    return log.daily()
+    documents.run_foreach(daily.document_contributions(stream, inp.json_profile), target, f"{out}/checkpoint")
+    return daily.daily_spend(target.table())

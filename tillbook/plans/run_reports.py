@@ -41,11 +41,11 @@ def discount_savings_by_month(ledger_rows: DataFrame) -> DataFrame:
     return agg.withColumn("saved_share", share)
 
 
-def reconcile_receipts(dated_docs: DataFrame, sale_rows: DataFrame) -> DataFrame:
+def reconcile_receipts(dated_docs: DataFrame, ledger_rows: DataFrame) -> DataFrame:
     """Per dated JSON document: do ledger costs equal sale totals minus applied discounts?
 
-    Document-side figures come straight from the body array; ledger-side
-    figures from the built sale rows. Mismatches are reported, never raised.
+    One side is summed inside the document's body array, the other over the
+    ledger rows. Mismatches are reported, never raised.
     """
     with_parts = (dated_docs
                   .withColumn("_e", B.body_elements(F.col("body")))
@@ -60,18 +60,18 @@ def reconcile_receipts(dated_docs: DataFrame, sale_rows: DataFrame) -> DataFrame
                     lambda a, e: a + F.when(e["prev_is_sale"] & e["disc"]["isDiscount"].isNotNull(),
                                             F.coalesce(e["disc"]["value"], F.lit(0))).otherwise(F.lit(0)))
         .alias("applied"),
-        F.size(F.filter("_discounts", lambda e: ~e["prev_is_sale"])).cast("bigint").alias("unattached"))
+        F.size(F.filter("_discounts", lambda e: ~e["prev_is_sale"])).cast("bigint").alias("unattached"),
+        F.aggregate(F.array_compact(B.sale_hundredths(F.col("body"))), F.lit(0).cast("bigint"), lambda a, c: a + c)
+        .alias("expected"))
     costed = F.col("cost").isNotNull()
-    expected = F.col("total") - F.when(F.col("is_discount").isNotNull(), F.col("discount_value")).otherwise(F.lit(0))
-    ledger_side = (sale_rows.groupBy(*KEY)
+    ledger_side = (ledger_rows.groupBy(*KEY)
                    .agg(F.count("*").alias("ledger_lines"),
                         F.sum(F.when(costed, (F.col("cost") * 100).cast("bigint"))).alias("ledger_hundredths"),
-                        F.count(F.when(~costed, 1)).alias("null_costs"),
-                        F.sum(F.when(costed, expected)).alias("expected")))
+                        F.count(F.when(~costed, 1)).alias("null_costs")))
     joined = doc_side.join(ledger_side, KEY, "left")
     lh = F.coalesce("ledger_hundredths", F.lit(0)).cast("bigint")
     ok = ((F.col("sale_lines") == F.coalesce("ledger_lines", F.lit(0)))
-          & (lh == F.coalesce("expected", F.lit(0))))
+          & (lh == F.col("expected")))
     return joined.select(*KEY, "sale_lines", F.coalesce("ledger_lines", F.lit(0)).alias("ledger_lines"),
                          "totals", "applied", lh.alias("ledger_hundredths"),
                          F.coalesce("null_costs", F.lit(0)).alias("null_costs"), "unattached",

@@ -1,25 +1,29 @@
-"""The cumulative ledger: a Parquet table partitioned by purchase month.
+"""The cumulative ledger: Parquet rows partitioned by purchase month and version.
 
-Writes are Spark file commits: a failed job commits nothing, so no
-half-written append is ever visible. Rewrites replace whole month partitions
-(dynamic partition overwrite), computed from a checkpointed copy so that the
-table being replaced is never read while it is overwritten.
+A rewrite of a month writes its new rows beside the old ones, under a new version, and then publishes that version by
+adding one small file to the list of published versions. Readers use published versions only, so a rewrite that stops
+half-way changes nothing, and an emptied month needs no files. Months that were never rewritten have version 0.
+
+Every function takes an optional ``base``: ledger rows stored elsewhere, which are read where they lie and never copied.
+They count as version 0 of their months. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook import schemas as S
 from tillbook.functions.dates import month_text
+from tillbook.sources.tables import read_if_present
 
 MONTH = "purchase_month"
+VERSION = "version"
 STORED_COLUMNS = S.LEDGER_COLUMNS + S.LOAD_COLUMNS
+_PUBLISHED = T.StructType([T.StructField(MONTH, T.StringType()), T.StructField(VERSION, T.LongType())])
 
 
 def new_load_id() -> int:
@@ -34,111 +38,124 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in S.LEDGER_HISTORY.fields])
 
 
-def _empty(spark: SparkSession) -> DataFrame:
-    return _with_month(spark.createDataFrame([], S.LEDGER_HISTORY))
+def _rows_path(path: str) -> str:
+    return f"{path.rstrip('/')}/rows"
+
+
+def _published_path(path: str) -> str:
+    return f"{path.rstrip('/')}/published"
+
+
+def _month_key() -> Column:
+    return F.coalesce(F.col(MONTH), F.lit(""))
+
+
+def _current_version(spark: SparkSession, path: str) -> Column:
+    """The published version of a row's month. At most one entry per month reaches the Spark driver."""
+    published = read_if_present(spark, _published_path(path), _PUBLISHED).groupBy(_month_key().alias(MONTH)).agg(F.max(VERSION))
+    entries = [F.lit(value) for month, version in sorted(published.collect()) for value in (month, version)]
+    if not entries:
+        return F.lit(0).cast("bigint")
+    return F.coalesce(F.try_element_at(F.create_map(*entries), _month_key()), F.lit(0)).cast("bigint")
+
+
+def read(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
+    """All current rows, with their purchase_month."""
+    schema = T.StructType(S.LEDGER_HISTORY.fields + [T.StructField(MONTH, T.StringType()), T.StructField(VERSION, T.LongType())])
+    current = _current_version(spark, path)
+    rows = read_if_present(spark, _rows_path(path), schema).where(F.col(VERSION) == current).drop(VERSION)
+    if base is None:
+        return rows
+    return _with_month(_stored(base)).where(current == 0).unionByName(rows)
+
 
+def _write(rows: DataFrame, path: str, version: Column) -> None:
+    (rows.select(*STORED_COLUMNS, MONTH).withColumn(VERSION, version)
+     .write.mode("append").partitionBy(MONTH, VERSION).parquet(_rows_path(path)))
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """All stored rows, with the purchase_month partition column."""
-    schema = T.StructType(S.LEDGER_HISTORY.fields + [T.StructField(MONTH, T.StringType())])
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return _empty(spark)
 
+def create(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Create the table from existing stored rows."""
+    (_with_month(_stored(rows)).withColumn(VERSION, F.lit(0).cast("bigint"))
+     .write.mode("errorifexists").partitionBy(MONTH, VERSION).parquet(_rows_path(path)))
 
-def create(spark: SparkSession, path: str, rows: DataFrame | None = None) -> None:
-    """Create the table (optionally from existing stored rows, e.g. an earlier ledger)."""
-    data = _with_month(_stored(rows)) if rows is not None else _empty(spark)
-    data.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
 
+def _publish(spark: SparkSession, path: str, months: list, version: int) -> None:
+    """Make ``version`` the current one of ``months``: one file, which is there whole or not at all."""
+    spark.createDataFrame([(m, version) for m in months], _PUBLISHED).coalesce(1).write.mode("append").parquet(_published_path(path))
 
-def _overwrite_months(rows: DataFrame, path: str, months: list | None = None) -> None:
-    """Replace the month partitions present in ``rows``; listed ``months`` that
-    ``rows`` leaves empty are replaced by an empty partition (dynamic overwrite
-    alone would leave their old files in place)."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+
+def replace_months(spark: SparkSession, path: str, months: list, rows: DataFrame) -> None:
+    """Replace all rows of ``months`` by ``rows`` (stored columns and purchase_month, of these months only)."""
     if months:
-        present = {r[0] for r in rows.select(MONTH).distinct().collect()}
-        empty = rows.sparkSession.createDataFrame([], S.LEDGER_HISTORY)
-        for month in sorted(set(months) - present):
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{MONTH}={month}")
+        version = new_load_id()
+        _write(rows, path, F.lit(version).cast("bigint"))
+        _publish(spark, path, months, version)
+
+
+def _in_months(months: list) -> Column:
+    return _month_key().isin([m or "" for m in months])
+
+
+def _months(rows: DataFrame) -> set:
+    return {r[0] for r in rows.select(MONTH).distinct().collect()}
 
 
-def append(spark: SparkSession, path: str, incoming: DataFrame, load_id: int | None = None) -> DataFrame:
+def append(spark: SparkSession, path: str, incoming: DataFrame, load_id: int | None = None,
+           base: DataFrame | None = None) -> DataFrame:
     """Append ledger rows whose (source_file, doc_index, line_no) is not stored yet.
 
     The stored side contributes its three key columns only (column pruning at
     the scan), and only keys of source files present in the batch go on to the
-    anti-join: the batch's file list is small, so the semi-join that cuts the
-    stored keys down is a broadcast and the full key set is never shuffled. A
-    stored row counts whatever month it was filed under. The table is never
-    rewritten, so running the same append twice adds nothing. Returns the rows
-    this call added, read back from the table.
+    anti-join. A stored row counts whatever month it was filed under. Only new
+    rows are written, so running the same append twice adds nothing. Returns the
+    rows this call added, read back from the table.
     """
     load_id = new_load_id() if load_id is None else load_id
-    rows = _with_month(incoming.select(*S.LEDGER_COLUMNS))
+    rows = _with_month(incoming.select(*S.LEDGER_COLUMNS)).checkpoint()
     batch_files = rows.select("source_file").distinct()
-    stored_keys = read(spark, path).select(*S.LEDGER_KEY).join(batch_files, "source_file", "left_semi")
+    stored_keys = read(spark, path, base).select(*S.LEDGER_KEY).join(batch_files, "source_file", "left_semi")
     new = (rows.join(stored_keys, S.LEDGER_KEY, "left_anti")
            .withColumn("load_id", F.lit(load_id).cast("bigint"))
            .withColumn("loaded_at", F.current_timestamp()))
-    new.select(*STORED_COLUMNS, MONTH).write.mode("append").partitionBy(MONTH).parquet(path)
+    _write(new, path, _current_version(spark, path))
     return read(spark, path).where(F.col("load_id") == load_id).select(*S.LEDGER_COLUMNS)
 
 
-def rewrite_months(spark: SparkSession, path: str, months: list, new_rows: DataFrame) -> None:
-    """Replace the listed month partitions with ``new_rows`` (stored columns)."""
-    if not months:
-        return
-    data = _with_month(_stored(new_rows)).where(F.col(MONTH).isin(months)).checkpoint()
-    _overwrite_months(data, path, months)
-
-
-def deduplicate(spark: SparkSession, path: str) -> DataFrame:
-    """Rewrite every month partition holding exact repeated rows with one copy of each.
+def deduplicate(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
+    """Rewrite every month holding exact repeated rows with one copy of each.
 
     Returns the repeated groups (key, load_id, copies) found before the rewrite.
     """
-    stored = read(spark, path)
-    cols = STORED_COLUMNS + [MONTH]
-    groups = stored.groupBy(*cols).agg(F.count("*").alias("copies")).checkpoint()
-    repeated = groups.where(F.col("copies") >= 2)
-    months = [r[0] for r in repeated.select(MONTH).distinct().collect()]
-    if months:
-        _overwrite_months(groups.where(F.col(MONTH).isin(months)).select(*cols), path)
+    stored = read(spark, path, base)
+    repeated = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies")).where(F.col("copies") >= 2).checkpoint()
+    months = sorted(_months(repeated), key=str)
+    replace_months(spark, path, months, stored.where(_in_months(months)).distinct())
     return repeated.select(*S.LEDGER_KEY, "load_id", "copies")
 
 
-def reclassify(spark: SparkSession, path: str, classify) -> DataFrame:
+def reclassify(spark: SparkSession, path: str, classify, base: DataFrame | None = None) -> DataFrame:
     """Re-apply ``classify`` (frame with item_name -> + new_category, new_type) to every stored row.
 
-    Month partitions holding a changed row are rewritten with the new class;
-    nothing else changes. Returns the distinct changed (key, name, old, new).
+    Months holding a changed row are rewritten with the new class; nothing
+    else changes. Returns the distinct changed (key, name, old, new).
     """
-    stored = read(spark, path)
-    names = stored.select("item_name").distinct()
-    classes = classify(names)
-    joined = stored.join(classes, stored["item_name"].eqNullSafe(classes["item_name"]), "left") \
-        .drop(classes["item_name"])
+    stored = read(spark, path, base)
+    classes = classify(stored.select("item_name").distinct()).withColumnRenamed("item_name", "_name")
+    marked = stored.join(classes, F.col("item_name").eqNullSafe(F.col("_name")), "left").drop("_name")
     changed = ~(F.col("category").eqNullSafe(F.col("new_category")) & F.col("type").eqNullSafe(F.col("new_type")))
-    marked = joined.withColumn("_changed", changed).checkpoint()
-    report = (marked.where("_changed")
-              .select(*S.LEDGER_KEY, "item_name", "category", "type", "new_category", "new_type")
+    report = (marked.where(changed)
+              .select(*S.LEDGER_KEY, "item_name", "category", "type", "new_category", "new_type", MONTH)
               .distinct().checkpoint())
-    months = [r[0] for r in marked.where("_changed").select(MONTH).distinct().collect()]
-    if months:
-        rewritten = (marked.where(F.col(MONTH).isin(months))
-                     .withColumn("category", F.col("new_category")).withColumn("type", F.col("new_type"))
-                     .select(*STORED_COLUMNS, MONTH))
-        _overwrite_months(rewritten, path)
-    return report
+    months = sorted(_months(report), key=str)
+    rewritten = (marked.where(_in_months(months))
+                 .withColumn("category", F.col("new_category")).withColumn("type", F.col("new_type")))
+    replace_months(spark, path, months, rewritten)
+    return report.drop(MONTH).distinct()
 
 
-def merge_receipts(spark: SparkSession, path: str, incoming: DataFrame, load_id: int | None = None) -> None:
+def merge_receipts(spark: SparkSession, path: str, incoming: DataFrame, load_id: int | None = None,
+                   base: DataFrame | None = None) -> None:
     """Replace every stored receipt present in ``incoming`` by its incoming rows.
 
     A receipt is (source_file, doc_index); it never mixes old and new rows.
@@ -146,16 +163,11 @@ def merge_receipts(spark: SparkSession, path: str, incoming: DataFrame, load_id:
     rewritten. Running the same merge twice gives the same table.
     """
     load_id = new_load_id() if load_id is None else load_id
-    rows = _with_month(incoming.select(*S.LEDGER_COLUMNS)) \
-        .withColumn("load_id", F.lit(load_id).cast("bigint")).withColumn("loaded_at", F.current_timestamp())
-    stored = read(spark, path)
+    rows = (_with_month(incoming.select(*S.LEDGER_COLUMNS)).withColumn("load_id", F.lit(load_id).cast("bigint"))
+            .withColumn("loaded_at", F.current_timestamp()).checkpoint())
+    stored = read(spark, path, base)
     receipts = rows.select(*S.RECEIPT_KEY).distinct()
-    replaced = stored.join(receipts, S.RECEIPT_KEY, "left_semi")
-    months = sorted({r[0] for r in rows.select(MONTH).distinct().collect()}
-                    | {r[0] for r in replaced.select(MONTH).distinct().collect()})
-    if not months:
-        return
-    kept = (stored.where(F.col(MONTH).isin(months))
-            .join(receipts, S.RECEIPT_KEY, "left_anti"))
-    merged = kept.select(*STORED_COLUMNS, MONTH).unionByName(rows.select(*STORED_COLUMNS, MONTH)).checkpoint()
-    _overwrite_months(merged, path, months)
+    replaced = stored.select(*S.RECEIPT_KEY, MONTH).join(receipts, S.RECEIPT_KEY, "left_semi")
+    months = sorted(_months(rows) | _months(replaced), key=str)
+    kept = stored.where(_in_months(months)).join(receipts, S.RECEIPT_KEY, "left_anti")
+    replace_months(spark, path, months, kept.select(*STORED_COLUMNS, MONTH).unionByName(rows.select(*STORED_COLUMNS, MONTH)))

@@ -25,20 +25,24 @@ def current_documents(json_receipts: DataFrame) -> DataFrame:
             .select("source_file", "doc_index", "d.received_at", "d.header", "d.body"))
 
 
+def of_latest_delivery(rows: DataFrame, deliveries: DataFrame, key: list) -> DataFrame:
+    """The rows that came with the latest delivery of their ``key``; ``deliveries`` is the whole table they are from.
+
+    The latest arrivals are found from the key and the arrival time alone.
+    """
+    latest = deliveries.groupBy(*key).agg(F.max("received_at").alias("received_at"))
+    return rows.join(latest, [*key, "received_at"])
+
+
 def current_csv_lines(csv_lines: DataFrame) -> DataFrame:
     """Lines of each CSV file's latest delivery, one row per (source_file, line_no).
 
-    A line's newest version is kept only if it belongs to its file's newest
-    delivery, so a corrected re-delivery with fewer lines drops the lost lines.
+    A corrected re-delivery with fewer lines drops the lost lines. Whole lines
+    are shuffled once: copies are removed on keys that contain those of the join.
     """
-    fields = [c for c in S.CSV_FIELDS]
-    per_line = (csv_lines.groupBy("source_file", "line_no")
-                .agg(F.max_by(F.struct("received_at", *fields), "received_at").alias("l")))
-    per_file = csv_lines.groupBy("source_file").agg(F.max("received_at").alias("file_received_at"))
-    return (per_line.join(per_file, "source_file")
-            .where(F.col("l.received_at") == F.col("file_received_at"))
-            .select("source_file", "line_no", *[F.col(f"l.{c}").alias(c) for c in fields],
-                    F.col("l.received_at").alias("received_at")))
+    lines = of_latest_delivery(csv_lines, csv_lines, ["source_file"])
+    return (lines.groupBy("source_file", "received_at", "line_no").agg(F.max(F.struct(*S.CSV_FIELDS)).alias("l"))
+            .select("source_file", "line_no", *[F.col(f"l.{c}").alias(c) for c in S.CSV_FIELDS], "received_at"))
 
 
 def delivery_report(json_receipts: DataFrame, csv_lines: DataFrame) -> DataFrame:

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook import schemas as S
+
 # A keyword that is null, empty or only white space (Unicode) is unusable.
 _BLANK = r"(?U)^\s*$"
 
 
+def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
+    """The rules in a user's JSON file: a list of objects with category, type and keywords.
+
+    A file that is not valid JSON is an error: going on without it would book everything as 'Other'.
+    """
+    return spark.read.schema(S.KEYWORD_RULES).option("multiLine", True).option("mode", "FAILFAST").json(path)
+
+
 def keyword_rows(rules: DataFrame) -> DataFrame:
     """One row per usable keyword: (category, type, keyword, keyword_lc).
 

@@ -1,123 +1,52 @@
 """Daily spend of the JSON store, kept current while receipts stream in.
 
-Each document version is reduced (without grouping) to its contribution:
-purchase day, place, spend in hundredths, sale lines and non-null costs. A
-stateful step keyed by document (``applyInPandasWithState``) keeps the
-contribution of the latest delivery and, when a later delivery arrives, emits
-the retraction of the old contribution and the new one. Deltas are written per
-micro-batch; the daily table is their sum. Late documents need no cut-off: a
-delta lands on its own day whenever it arrives.
+Each document version is reduced, inside its row, to its contribution: purchase
+day, place, spend in hundredths, sale lines and non-null costs. The latest
+contribution of each document is kept, and the daily table sums them. Late
+documents need no cut-off: a contribution counts on its own day whenever it
+arrives, and a later delivery of a document takes the place of the earlier one.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillbook import schemas as S
+from tillbook.operators.body import sale_hundredths
 from tillbook.operators.ledger import with_document_times
 from tillbook.sources.tables import StoreProfile
-from tillbook.streaming.batch_tables import read_batches, write_batch
-
-# The stateful step runs in Python workers; ship this module's code with it so
-# executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE = T.StructType([
-    T.StructField("received_us", T.LongType()), T.StructField("day", T.DateType()),
-    T.StructField("place", T.StringType()), T.StructField("spend_c", T.LongType()),
-    T.StructField("lines", T.LongType()), T.StructField("n_costs", T.LongType()),
-])
-DELTA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("place", T.StringType()),
-    T.StructField("spend_c", T.LongType()), T.StructField("lines", T.LongType()),
-    T.StructField("n_costs", T.LongType()), T.StructField("receipts", T.LongType()),
-])
+from tillbook.streaming.batch_tables import LatestRows
 
-
-def _sale_hundredths(body: F.Column) -> F.Column:
-    """Per body element: (is_sale, net cost in hundredths or null), in one light pass."""
-    def one(x, i):
-        nxt = F.get(body, i + 1)
-        applied = nxt["sellLine"].isNull() & nxt["discountLine"].isNotNull() & \
-            nxt["discountLine"]["isDiscount"].isNotNull()
-        net = F.when(F.coalesce(applied, F.lit(False)), x["sellLine"]["total"] - nxt["discountLine"]["value"]) \
-            .otherwise(x["sellLine"]["total"])
-        return F.struct(x["sellLine"].isNotNull().alias("sale"), net.alias("c"))
-    return F.transform(F.coalesce(body, F.array()), one)
+CONTRIBUTION = (T.StructType().add("source_file", "string").add("doc_index", "integer")
+                .add("received_at", "timestamp").add("day", "date").add("place", "string")
+                .add("spend_c", "long").add("lines", "long").add("n_costs", "long"))
 
 
 def document_contributions(docs: DataFrame, profile: StoreProfile) -> DataFrame:
     """One row per document version: its ledger contribution, computed inside the row.
 
     Costs are summed as integer hundredths (the same rule as the ledger's net
-    cost); intermediate arrays are separate columns so each is built once.
+    cost); intermediate arrays are separate columns so each is built once. An
+    undated document contributes nothing.
     """
-    timed = with_document_times(docs, profile.tz)
-    dated = F.col("purchased_at").isNotNull()
-    return (timed
-            .withColumn("_sales", F.filter(_sale_hundredths(F.col("body")), lambda e: e["sale"]))
-            .withColumn("_costs", F.filter(F.transform("_sales", lambda e: e["c"]), lambda c: c.isNotNull()))
-            .select(*S.RECEIPT_KEY, F.unix_micros("received_at").alias("received_us"),
+    return (with_document_times(docs, profile.tz)
+            .withColumn("_sales", F.when(F.col("purchased_at").isNotNull(), sale_hundredths(F.col("body"))).otherwise(F.array()))
+            .withColumn("_costs", F.array_compact("_sales"))
+            .select(*S.RECEIPT_KEY, "received_at",
                     F.to_date("purchased_at").alias("day"), F.lit(profile.place).alias("place"),
-                    F.when(dated, F.aggregate("_costs", F.lit(0).cast("bigint"), lambda a, c: a + c))
-                    .otherwise(F.lit(0).cast("bigint")).alias("spend_c"),
-                    F.when(dated, F.size("_sales")).otherwise(F.lit(0)).cast("bigint").alias("lines"),
-                    F.when(dated, F.size("_costs")).otherwise(F.lit(0)).cast("bigint").alias("n_costs")))
-
-
-def _latest_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["received_us"].idxmax()]
-            if best is None or row["received_us"] > best["received_us"]:
-                best = row
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and best["received_us"] <= old[0]:
-        return
-    out = []
-    if old is not None and old[4] > 0:
-        out.append((old[1], old[2], -old[3], -old[4], -old[5], -1))
-    if best["lines"] > 0:
-        out.append((best["day"], best["place"], int(best["spend_c"]), int(best["lines"]),
-                    int(best["n_costs"]), 1))
-    state.update((int(best["received_us"]), best["day"], best["place"], int(best["spend_c"]),
-                  int(best["lines"]), int(best["n_costs"])))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DELTA.fields])
-
-
-def daily_deltas(contributions: DataFrame) -> DataFrame:
-    """Streaming deltas (retractions and additions) per (day, place) from document versions."""
-    return (contributions.groupBy(*S.RECEIPT_KEY)
-            .applyInPandasWithState(_latest_delivery, DELTA, STATE, "append", GroupStateTimeout.NoTimeout))
-
+                    F.aggregate("_costs", F.lit(0).cast("bigint"), lambda a, c: a + c).alias("spend_c"),
+                    F.size("_sales").cast("bigint").alias("lines"), F.size("_costs").cast("bigint").alias("n_costs")))
 
-class DeltaLog:
-    """foreachBatch target: store each micro-batch's deltas under its batch id."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+def latest_contributions(spark: SparkSession, path: str) -> LatestRows:
+    """The table of each document's latest contribution, fed with ``document_contributions``."""
+    return LatestRows(spark, path, CONTRIBUTION, S.RECEIPT_KEY, "received_at")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, self.path, batch_id)
 
-    def daily(self) -> DataFrame:
-        """Current daily spend: the sum of all deltas, days with lines only."""
-        log = read_batches(self.spark, self.path, DELTA)
-        totals = log.groupBy("day", "place").agg(
-            F.sum("spend_c").alias("spend_c"), F.sum("lines").alias("lines"),
-            F.sum("n_costs").alias("n_costs"), F.sum("receipts").alias("receipts"))
-        spend = F.when(F.col("n_costs") > 0, F.col("spend_c").cast("decimal(38,0)") / F.lit(100))
-        return (totals.where(F.col("lines") > 0)
-                .select("day", "place", spend.cast(S.SUM_COST).alias("spend"), "lines", "receipts"))
+def daily_spend(contributions: DataFrame) -> DataFrame:
+    """Spend, lines and receipts per day and place; days with lines only."""
+    spend = F.when(F.sum("n_costs") > 0, F.sum("spend_c").cast("decimal(38,0)") / F.lit(100))
+    return (contributions.where(F.col("lines") > 0).groupBy("day", "place")
+            .agg(spend.cast(S.SUM_COST).alias("spend"), F.sum("lines").alias("lines"), F.count("*").alias("receipts")))

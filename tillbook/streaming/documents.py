@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook import schemas as S
-from tillbook.sinks import keyed_table
+from tillbook.streaming.batch_tables import LatestRows
 
 KEY = S.RECEIPT_KEY
+DOCUMENTS = (T.StructType().add("source_file", "string").add("doc_index", "integer")
+             .add("received_at", "timestamp").add("n_body", "integer"))
 
 
 def receipt_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -23,21 +25,14 @@ def receipt_stream(spark: SparkSession, source_dir: str, glob: str | None = None
     return reader.parquet(source_dir)
 
 
-class LatestDocuments:
-    """foreachBatch target: upsert (source_file, doc_index) -> latest received_at, n_body."""
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Per delivered document: when it arrived and how many body elements it has."""
+    return docs.select(*KEY, "received_at", F.size(F.coalesce("body", F.array())).cast("int").alias("n_body"))
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*KEY, "received_at",
-                            F.size(F.coalesce("body", F.array())).cast("int").alias("n_body"))
-        keyed_table.upsert_latest(self.spark, self.path, rows, KEY, "received_at", self.buckets)
-
-    def table(self) -> DataFrame:
-        schema = (T.StructType().add("source_file", "string").add("doc_index", "integer")
-                  .add("received_at", "timestamp").add("n_body", "integer"))
-        return keyed_table.read(self.spark, self.path, schema).drop(keyed_table.BUCKET)
+def latest_documents(spark: SparkSession, path: str) -> LatestRows:
+    """The table (source_file, doc_index) -> latest received_at, n_body, fed with ``document_sizes``."""
+    return LatestRows(spark, path, DOCUMENTS, KEY, "received_at")
 
 
 def run_foreach(stream: DataFrame, target, checkpoint: str):
