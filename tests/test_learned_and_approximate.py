@@ -25,6 +25,16 @@ def test_suggestions_recover_held_out_classes(spark, sf001):
     assert total > 50 and right / total >= 0.6, (right, total)
 
 
+def test_names_that_share_no_word_get_no_suggestion(spark):
+    # Made-up product names.
+    known = spark.createDataFrame([("fresh big apple", 50, "Fruit", "Apple"), ("milk", 40, "Dairy", "Milk"),
+                                   ("fresh milk", 5, "Dairy", "Milk"), ("big milk", 5, "Dairy", "Milk")],
+                                  "item_name string, lines long, category string, type string")
+    unknown = spark.createDataFrame([("milk ab", 3), ("Xyz", 2), ("12", 1)], "item_name string, lines long")
+    got = {r.item_name: (r.suggested_category, r.evidence_words) for r in suggest_from(known, unknown).collect()}
+    assert got == {"milk ab": ("Dairy", 1), "Xyz": (None, 0), "12": (None, 0)}
+
+
 def test_approximate_distinct_products_within_five_percent(spark, sf001):
     approx = {r.month: r.products for r in jobs.approx_distinct_products_by_month(spark, sf001).collect()}
     hist = Inputs(spark, sf001).distinct_history()

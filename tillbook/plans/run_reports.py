@@ -114,7 +114,7 @@ _TOKEN = r"(?U)[^\p{L}]+"
 
 def _tokens(name: F.Column) -> F.Column:
     words = F.split(F.lower(name), _TOKEN)
-    return F.array_distinct(F.filter(words, lambda w: F.length(w) >= 3))
+    return F.array_distinct(F.filter(words, lambda w: w != ""))
 
 
 def suggest_categories(lines: DataFrame, dictionary: Dictionary, name_col: str = "name",
@@ -135,31 +135,35 @@ def suggest_from(known: DataFrame, unknown: DataFrame, smoothing: float = 1.0) -
     """Score classes for ``unknown`` names (item_name, lines) from ``known`` ones
     (item_name, lines, category, type).
 
-    A multinomial naive-Bayes style score over the words of a name: for every
-    word of the known names, how often each class carries it. Words seen with
-    many classes (brands, adjectives) carry little weight, words seen with one
-    class decide. Word statistics are aggregated per (word, class), so the join
-    from unknown names meets at most one row per class per word.
+    Multinomial naive Bayes over the words of a name, among the classes that
+    share a word with it. Word statistics are aggregated per (word, class), so
+    the join from unknown names meets at most one row per class per word. A name
+    that shares no word with any known name gets no suggestion (nulls, support 0).
     """
-    word_class = (known.select("category", "type", "lines", F.explode(_tokens(F.col("item_name"))).alias("word"))
-                  .groupBy("word", "category", "type").agg(F.sum("lines").alias("n_wc")))
-    n_classes = known.select("category", "type").distinct().count()
-    word_total = word_class.groupBy("word").agg(F.sum("n_wc").alias("n_w"))
-    weights = (word_class.join(word_total, "word")
-               .withColumn("logp", F.log((F.col("n_wc") + F.lit(smoothing))
-                                         / (F.col("n_w") + F.lit(smoothing * max(n_classes, 1))))))
-    scored = (unknown.select("item_name", "lines", F.explode(_tokens(F.col("item_name"))).alias("word"))
-              .join(weights, "word")
-              .groupBy("item_name", "lines", "category", "type")
-              .agg(F.sum("logp").alias("score"), F.count("*").alias("evidence_words"),
-                   F.sum("n_wc").alias("support")))
-    best = scored.groupBy("item_name", "lines").agg(
-        F.max_by(F.struct("category", "type", "score", "evidence_words", "support"),
-                 F.struct("evidence_words", "score", "category", "type")).alias("b"))
-    return best.select("item_name", "lines",
-                       F.col("b.category").alias("suggested_category"), F.col("b.type").alias("suggested_type"),
-                       F.col("b.score").alias("score"), F.col("b.evidence_words").alias("evidence_words"),
-                       F.col("b.support").alias("support"))
+    pair = ["category", "type"]
+    word_class = (known.select(*pair, "lines", F.explode(_tokens(F.col("item_name"))).alias("word"))
+                  .groupBy("word", *pair).agg(F.sum("lines").alias("n_wc")))
+    vocabulary = max(word_class.select("word").distinct().count(), 1)
+    classes = (word_class.groupBy(*pair).agg(F.sum("n_wc").alias("n_c"))
+               .join(known.groupBy(*pair).agg(F.sum("lines").alias("class_lines")), pair)
+               .select(*pair, F.log("class_lines").alias("prior"),
+                       F.log(F.lit(smoothing) / (F.col("n_c") + F.lit(smoothing * vocabulary))).alias("absent")))
+    # Each word first counts as absent from the class; a word that the class has then adds the difference.
+    words = unknown.select("item_name", "lines", _tokens(F.col("item_name")).alias("words"))
+    scored = (words.select("item_name", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+              .join(word_class, "word")
+              .groupBy("item_name", "n_words", *pair)
+              .agg(F.sum(F.log1p(F.col("n_wc") / F.lit(smoothing))).alias("present"), F.count("*").alias("evidence_words"),
+                   F.sum("n_wc").alias("support"))
+              .join(classes, pair)
+              .withColumn("score", F.col("prior") + F.col("n_words") * F.col("absent") + F.col("present")))
+    best = scored.groupBy("item_name").agg(
+        F.max_by(F.struct(*pair, "score", "evidence_words", "support"), F.struct("score", *pair)).alias("b"))
+    return unknown.select("item_name", "lines").join(best, "item_name", "left").select(
+        "item_name", "lines",
+        F.col("b.category").alias("suggested_category"), F.col("b.type").alias("suggested_type"),
+        F.col("b.score").alias("score"), F.coalesce("b.evidence_words", F.lit(0)).alias("evidence_words"),
+        F.coalesce("b.support", F.lit(0)).alias("support"))
 
 
 def ledger_changes(ledger_rows: DataFrame, history: DataFrame) -> DataFrame:
