@@ -7,7 +7,7 @@ from tillbook.plans import jobs
 from tillbook.plans.oracles import oracle_queries
 
 TABLES = ["json_receipts", "csv_receipt_lines", "landing_files", "keyword_rules", "store_profiles",
-          "ledger_history"]
+          "ledger_history", "budget_rules"]
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))

@@ -132,19 +132,20 @@ def csv_ledger_rows(lines: DataFrame, dictionary: Dictionary, profile: StoreProf
 
 
 def undated_documents(json_receipts: DataFrame) -> DataFrame:
-    """Current JSON documents that the ledger cannot book for want of a date: position, reason and raw text."""
+    """Current JSON documents that the ledger cannot book for want of a date: position, reason, sale lines lost and raw text."""
     undated = json_receipts.where(D.parse_instant(first_header_date(F.col("header"))).isNull())
     return (of_latest_delivery(undated, json_receipts, S.RECEIPT_KEY).dropDuplicates(S.RECEIPT_KEY)
             .select(*S.RECEIPT_KEY, F.lit(None).cast("int").alias("line_no"), F.lit("no_date").alias("reason"),
+                    F.size(F.filter(F.coalesce("body", F.array()), lambda e: e["sellLine"].isNotNull())).cast("bigint").alias("lost_lines"),
                     F.to_json(F.struct("header", "body")).alias("raw")))
 
 
 def bad_csv_lines(csv_lines: DataFrame) -> DataFrame:
-    """Current CSV lines that the ledger cannot book: position, reason ('bad_number' or 'bad_date') and raw text."""
+    """Current CSV lines that the ledger cannot book: position, reason ('bad_number' or 'bad_date'), lost_lines (1) and raw text."""
     bad = csv_checked(csv_lines).where(F.col("reject").isNotNull())
     return (of_latest_delivery(bad, csv_lines, ["source_file"]).dropDuplicates(["source_file", "line_no"])
             .select("source_file", F.lit(0).alias("doc_index"), "line_no", F.col("reject").alias("reason"),
-                    F.to_csv(F.struct(*S.CSV_FIELDS)).alias("raw")))
+                    F.lit(1).cast("bigint").alias("lost_lines"), F.to_csv(F.struct(*S.CSV_FIELDS)).alias("raw")))
 
 
 def public(ledger: DataFrame) -> DataFrame:

@@ -253,3 +253,41 @@ def basket_size_histogram(rows: DataFrame) -> DataFrame:
                 .agg(F.count_distinct("line_no").cast("int").alias("size"), F.sum("cost").alias("s")))
     return (receipts.groupBy("place", "size")
             .agg(F.count("*").alias("receipts"), F.sum("s").cast(S.SUM_COST).alias("spend")))
+
+
+def category_budget_alerts(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Months in which a category's spending went over its limit; of several limits for a category the lowest holds."""
+    spent = (_month(rows).groupBy(F.coalesce("category", F.lit(OTHER)).alias("category"), "month")
+             .agg(F.sum("amount_pln").cast(S.SUM_COST).alias("spend_pln")))
+    limits = budgets.groupBy("category").agg(
+        F.min(F.round(F.col("monthly_limit") * F.col("ex_rate"), 2)).cast(S.SUM_COST).alias("limit_pln"))
+    return (spent.join(limits, "category").where(F.col("spend_pln") > F.col("limit_pln"))
+            .select("category", "month", "spend_pln", "limit_pln",
+                    (F.col("spend_pln") - F.col("limit_pln")).cast(S.SUM_COST).alias("over_pln")))
+
+
+def basket_price_index(rows: DataFrame) -> DataFrame:
+    """What one unit of every product type ever priced at a store costs there, month by month.
+
+    A type's price is its median in the month. Without one, its last earlier price stays valid; before its first
+    price that one holds. So each price is laid over the months it is valid for. These are months of the calendar
+    and types of the dictionary, which do not grow with the ledger.
+    """
+    by_mass = F.col("mass_kg") > 0
+    price = (F.when(by_mass, F.col("cost").cast("double") / F.col("mass_kg").cast("double"))
+             .when(F.col("amount_ps") > 0, F.col("cost").cast("double") / F.col("amount_ps")))
+    item = ["place", "category", "type", "unit"]
+    priced = (_month(rows).select(
+        "place", "month", F.coalesce("category", F.lit(OTHER)).alias("category"), F.coalesce("type", F.lit(OTHER)).alias("type"),
+        F.when(by_mass, "kg").otherwise("piece").alias("unit"), price.alias("price"))
+        .where(F.col("price").isNotNull() & ~((F.col("category") == OTHER) & (F.col("type") == OTHER))))
+    counted = priced.groupBy(*item, "month", "price").agg(F.count("*").alias("n"))
+    medians = counted.groupBy(*item, "month").agg(F.percentile("price", 0.5, F.col("n")).alias("price"))
+    in_time = Window.partitionBy(*item).orderBy("month")
+    valid = medians.withColumn("_first", F.lag("month").over(in_time).isNull()).withColumn("_until", F.lead("month").over(in_time))
+    months = medians.groupBy("place").agg(F.collect_set("month").alias("_months"))
+    covered = F.filter("_months", lambda m: (F.col("_first") | (m >= F.col("month"))) & (F.col("_until").isNull() | (m < F.col("_until"))))
+    cost = (valid.join(months, "place").select("place", F.explode(covered).alias("month"), "price")
+            .groupBy("place", "month").agg(F.count("*").alias("items"), F.sum("price").alias("basket_cost")))
+    start = F.first("basket_cost").over(Window.partitionBy("place").orderBy("month"))
+    return cost.withColumn("price_index", F.when(start != 0, F.col("basket_cost") / start * 100))

@@ -17,6 +17,8 @@ from tillbook.functions import costs as C
 from tillbook.operators import body as B
 from tillbook.operators import ledger as L
 from tillbook.operators.classify import classify_all as _classify_all, classify_best as _classify_best
+from tillbook.operators.name_groups import product_name_groups as _name_groups
+from tillbook.plans import audits
 from tillbook.plans import history as H
 from tillbook.plans import run_reports as R
 from tillbook.plans.batch import run_batch
@@ -288,6 +290,26 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.redelivered_paths(Inputs(spark, tables_dir).table("landing_files"))
 
 
+def repeated_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts uploaded again, under the same or another file name, with the delivery they repeat."""
+    inp = Inputs(spark, tables_dir)
+    return audits.repeated_receipts(inp.table("json_receipts"), inp.table("csv_receipt_lines"))
+
+
+def double_scan_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts on which the till may have scanned an item twice, with what the extra scans cost."""
+    inp = Inputs(spark, tables_dir)
+    return audits.double_scan_suspects(inp.documents, inp.csv_lines)
+
+
+def quarantine_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current document and till line that the ledger leaves out, from the quarantine table that the job writes."""
+    inp = Inputs(spark, tables_dir)
+    rejected = (L.undated_documents(inp.table("json_receipts")).withColumn("fmt", F.lit("json"))
+                .unionByName(L.bad_csv_lines(inp.table("csv_receipt_lines")).withColumn("fmt", F.lit("csv"))))
+    return _quarantined(spark, rejected.select("fmt", *KEY, "reason", "lost_lines", "raw"), "receipts")
+
+
 # ---- stored-ledger reports -------------------------------------------------------
 
 def monthly_spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,6 +412,22 @@ def basket_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.basket_size_histogram(Inputs(spark, tables_dir).distinct_history())
 
 
+def category_budget_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which spending on a category went over the user's monthly budget for it."""
+    inp = Inputs(spark, tables_dir)
+    return H.category_budget_alerts(inp.distinct_history(), inp.table("budget_rules"))
+
+
+def basket_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a fixed basket of product types costs at each store, month by month."""
+    return H.basket_price_index(Inputs(spark, tables_dir).distinct_history())
+
+
+def product_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The different spellings of each product, brought together under its most frequent name."""
+    return _name_groups(Inputs(spark, tables_dir).distinct_history())
+
+
 def approx_top_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most frequent item names of the current CSV lines.
 

@@ -79,6 +79,13 @@ STORE_PROFILES = T.StructType([
     T.StructField("pack_rule", T.StringType()),
 ])
 
+BUDGET_RULES = T.StructType([
+    T.StructField("category", T.StringType()),
+    T.StructField("monthly_limit", T.DecimalType(18, 2)),
+    T.StructField("currency", T.StringType()),
+    T.StructField("ex_rate", T.DecimalType(12, 6)),
+])
+
 COST = T.DecimalType(18, 2)
 MASS = T.DecimalType(18, 6)
 RATE = T.DecimalType(12, 6)

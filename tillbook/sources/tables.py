@@ -17,6 +17,7 @@ _DECLARED = {
     "landing_files": S.LANDING_FILES,
     "keyword_rules": S.KEYWORD_RULES,
     "store_profiles": S.STORE_PROFILES,
+    "budget_rules": S.BUDGET_RULES,
     "ledger_history": S.LEDGER_HISTORY,
 }
 
