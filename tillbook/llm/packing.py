@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.piece_encoder import encoder
-from tillbook.llm.shared import running_total, written
+from tillbook.llm.shared import running_total
+from tillbook.sinks.intermediate import written
 
 PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary"
 

@@ -1,4 +1,4 @@
-"""Helpers of the text operations: written intermediate tables, held-out rows, running totals across tasks."""
+"""Helpers of the text operations: held-out rows, running totals across tasks."""
 
 from __future__ import annotations
 
@@ -10,21 +10,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import run_dir
-
 #: Parts that each group of a running total is split into, so that one large group fills many tasks.
 GROUP_PARTS = 1024
 #: A word: a run of anything but the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows, written as Parquet to the shared folder and read again, so that later steps never redo them."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def held_out(doc_id: Column) -> Column:
     """True for the third of all documents that no model may learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
