@@ -33,20 +33,24 @@ _BYTE_TEXT = {b: chr(b) for b in _PRINTABLE} | {
 
 def byte_text(piece: str) -> str:
     """The piece as byte-level vocabularies spell it."""
-    return piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(_BYTE_TEXT)
+    space, word = (_BYTE_TEXT[32], piece[1:]) if piece[:1] == " " else ("", piece)
+    return space + word if word.isascii() and word.isalnum() else piece.encode().decode("latin-1").translate(_BYTE_TEXT)
 
 
 class _Memo(dict):
-    """Remembers ``make(key)`` for short keys; starts anew when full."""
+    """Remembers ``make(key)`` for short keys. When half full it starts anew, but still takes what it needs from before."""
 
     def __init__(self, make):
         super().__init__()
-        self._make = make
+        self._make, self._before = make, {}
 
     def __missing__(self, key):
-        value = self._make(key)
+        value = self._before.pop(key, None)
+        if value is None:
+            value = self._make(key)
         if len(key) <= MEMO_KEY_CHARS:
-            if len(self) >= MEMO_ENTRIES:
+            if 2 * len(self) >= MEMO_ENTRIES:
+                self._before = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -61,7 +65,9 @@ class PieceEncoder:
         self.library = Tokenizer.from_file(tokenizer_file)
         self.vocab_size = self.library.get_vocab_size(with_added_tokens=True)
         self.specials = [t["content"] for t in config["added_tokens"]]
-        self._merged = _Memo(lambda p: self._packed([t.id for t in self.library.model.tokenize(byte_text(p))]))
+        self._plain_words = not any(s.strip().isalpha() for s in self.specials)
+        self._model = self.library.model
+        self._merged = _Memo(self._merge)
         before, normalizer = config.get("pre_tokenizer") or {}, config.get("normalizer")
         steps = before.get("pretokenizers", [])
         self.pieces, self.piece_ids = (lambda text: [text]), self.whole
@@ -84,7 +90,12 @@ class PieceEncoder:
     def _packed(ids: list[int]) -> bytes:
         return array("I", ids).tobytes()
 
+    def _merge(self, piece: str) -> bytes:
+        return self._packed([t.id for t in self._model.tokenize(byte_text(piece))])
+
     def _split(self, piece: str) -> bytes:
+        if self._plain_words and piece.removeprefix(" ").isalpha():
+            return self._merge(piece)  # remembered as a whole piece, so not once more as a part
         if any(s in piece for s in self.specials):
             return self.whole(piece)
         return b"".join([self._merged[p] for p in self._pattern.findall(piece)])
