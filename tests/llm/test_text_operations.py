@@ -207,6 +207,16 @@ def test_url_rules_and_words(spark):
     assert got[7][3] == "block" and got[8][3] == "allow"
 
 
+def test_url_words_count_however_many_others_there_are(spark):
+    letters = "bcdfghjklm"
+    others = "/".join("".join(letters[int(d)] for d in f"{i:05}") for i in range(60_000))
+    urls = [f"http://quiet.example.org/{others}/{others}/{others}", *["http://gibbet.example.org/"] * 2, *["http://poker.example.org/"] * 2,
+            *["http://quiet.example.org/"] * 10]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge(pages, {}, url_filter.learn(pages)).collect()}
+    assert got[1] == "allow" and got[3] == "block"
+
+
 def test_held_out_accuracy(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     found = queries.document_languages(spark, sf001).where("held_out").join(docs, "doc_id")
