@@ -217,6 +217,13 @@ def test_url_words_count_however_many_others_there_are(spark):
     assert got[1] == "allow" and got[3] == "block"
 
 
+def test_url_words_of_many_topics_are_unwanted(spark):
+    hosts = ["cheap-pills.example.org", "ads-track.example.net", "quietgarden.example.org", "betterroads.example.net"]
+    pages = spark.createDataFrame([(i, f"http://{hosts[i % 4]}/en/{i}") for i in range(40)], "page_id long, url string")
+    got = {r["host"]: r["verdict"] for r in url_filter.judge(pages, {}, url_filter.learn(pages)).collect()}
+    assert got == dict(zip(hosts, ["block", "block", "allow", "allow"]))
+
+
 def test_held_out_accuracy(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     found = queries.document_languages(spark, sf001).where("held_out").join(docs, "doc_id")

@@ -17,9 +17,18 @@ from pyspark.sql import functions as F
 from tillbook.sinks.intermediate import written
 
 #: Words in a host that mark pages no training corpus wants. They label the examples that the model learns from.
-UNWANTED = frozenset("adult bet bets casino escort gambling jackpot loan poker porn sex slots spam viagra xxx".split())
-#: Ordinary words that hosts are built from, known to the splitter whether or not they stand alone in any URL.
-COMMON = frozenset("best blog book cheap club farm free game home live mail news online shop site win world".split())
+UNWANTED = frozenset((
+    "adult erotic escort escorts fetish hentai milf nude nudes porn porno sex sexy xxx "
+    "bet bets betting bingo blackjack casino casinos gambling jackpot lottery poker roulette slots sportsbook wager "
+    "cialis drugstore levitra meds pharmacy pill pills steroids tramadol valium viagra xanax "
+    "ads adserver adserving adtrack adware banners clickbait popunder popup popups spyware tracker trackers tracking "
+    "forex loan loans payday replica replicas keygen torrent torrents warez backlinks spam spammer").split())
+#: Ordinary words known to the splitter whether or not they stand alone in any URL: those that hosts are often built
+#: from, and those that hold a short unwanted word.
+COMMON = frozenset((
+    "best blog book cheap club farm free game home live mail news online shop site win world "
+    "alphabet beta better between elizabeth tibet essex middlesex sussex unisex sloan socialist specialist specialists "
+    "beads downloads heads leads loads reads roads threads uploads pillar pillars pillow pillows").split())
 LONGEST_WORD = 24
 _PARTS = re.compile(r"[a-z]+")
 
