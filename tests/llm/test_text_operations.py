@@ -182,13 +182,22 @@ def test_fingerprints_choose_the_rightmost_least_hash_of_every_window():
         gram = min(winnowing.GRAM, len(sample))
         hashes = winnowing.gram_hashes(np.frombuffer(sample.encode("utf-32-le"), np.uint32), gram)
         assert len(hashes) == len(sample) - gram + 1
-        size = min(winnowing.WINDOW, len(hashes))
+        size = winnowing.WINDOW if len(hashes) > 2 * winnowing.WINDOW else 1  # short texts keep every hash
         plain = {max(range(i, i + size), key=lambda k: (-int(hashes[k]), k)) for i in range(len(hashes) - size + 1)}
         places, own = winnowing.fingerprint(sample)
         assert places.tolist() == sorted(plain) and (own == hashes[places]).all()
     assert winnowing.fingerprint(None)[0].size == 0
 
 
+def test_fingerprints_of_short_texts_show_what_they_share():
+    rng = random.Random(4)
+    for n in range(24, 150, 3):
+        text, other = ("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n)) for _ in range(2))
+        kept = n - n // 3
+        own, edited, foreign = (winnowing.fingerprint(t)[1] for t in (text, text[:kept] + other[kept:], other))
+        assert winnowing.likeness(own, edited) > 0.1 and winnowing.likeness(own, foreign) == 0
+
+
 def test_next_documents_follow_by_descending_id(spark):
     from tillbook.llm.shared import map_with_next
     frame = spark.createDataFrame([(i * 3, f"t{i}") for i in range(50)], "doc_id long, text string").repartition(7)

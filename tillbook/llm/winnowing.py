@@ -2,7 +2,7 @@
 
 Every run of ``GRAM`` characters is hashed, and the smallest hash of every ``WINDOW`` neighbouring ones is kept,
 the rightmost of equals, with its position. Two texts that share any passage of GRAM + WINDOW - 1 characters
-therefore share a fingerprint entry.
+therefore share a fingerprint entry. Of a text that fills two windows at most, every hash is kept.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM, WINDOW = 40, 60
+GRAM, WINDOW = 12, 60
 #: Characters hashed in one go, which bounds the memory a very long text takes.
 SLICE = 1 << 20
 _FACTOR = np.array([0x9E3779B97F4A7C15], np.uint64)
@@ -41,6 +41,8 @@ def fingerprint(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tup
     if not text:
         return np.empty(0, np.int64), np.empty(0, np.uint32)
     gram = min(gram, len(text))
+    if len(text) - gram + 1 <= 2 * window:
+        window = 1
     places, hashes = [], []
     for at in range(0, max(1, len(text) - gram - window + 2), SLICE):
         part = text[at:at + SLICE + gram + window - 2]
