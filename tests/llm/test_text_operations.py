@@ -170,6 +170,17 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, empty, monkeypat
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_near_duplicates_at_a_lower_threshold(spark):
+    assert jaccard_join.bands_for(0.8) == (18, 4)
+    rng, texts = random.Random(3), []
+    for k in range(40):
+        words = [f"w{k}x{rng.randrange(10**6)}" for _ in range(130)]
+        texts += [" ".join(words[:100]), " ".join(words[30:])]  # 66 of 126 runs of five words are in both
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in jaccard_join.similar_documents(frame, 0.5).collect()}
+    assert got == {i: (i - i % 2, 1) for i in range(80)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(5, 5), (None, 3)]
     got = {r[0]: r[1] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

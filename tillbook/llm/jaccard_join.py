@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,9 @@ from tillbook.operators.components import connected_components
 from tillbook.sinks.intermediate import written
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
-#: A pair at the threshold misses all buckets with a probability of 1 in 13,000.
-BANDS, BAND_ROWS = 18, 4
 HASHES = 96
+#: The probability that a pair at the threshold misses all buckets is this at most.
+MISSED = 1 / 13_000
 #: Hashes compared between two looks at the odds, and the odds below which a pair is dropped.
 LOOK, TOLERANCE = 16, 1e-4
 #: Classes in a block of a large bucket or group.
@@ -94,7 +95,17 @@ def minhashes(grams: np.ndarray) -> np.ndarray:
     return _mixed(least)
 
 
-def least_agreement(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> np.ndarray:
+def bands_for(threshold: float) -> tuple[int, int]:
+    """How many bands, and hashes in each: the longest bands with which no more than MISSED pairs at the threshold are lost."""
+    for rows in range(HASHES, 0, -1):
+        agree = min(threshold, 1 - 1e-9) ** rows
+        bands = ceil(log(MISSED) / log1p(-agree))
+        if bands * rows <= HASHES:
+            return bands, rows
+    raise ValueError(f"{HASHES} hashes are too few to find pairs with a similarity of {threshold}")
+
+
+def least_agreement(threshold: float, tolerance: float = TOLERANCE) -> np.ndarray:
     """For each number of hashes compared: how many must agree for the pair to stay.
 
     With every similarity equally likely beforehand, m of n hashes that agree make its density s^m (1-s)^(n-m).
@@ -173,8 +184,10 @@ def _in_blocks(rows: DataFrame, key: str, member: str, sizes: DataFrame) -> Data
             .drop("_blocks", "_own", "_with", "n"))
 
 
-def signatures(documents: DataFrame) -> DataFrame:
+def signatures(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id, grams (a digest of the n-gram set, null if empty), signature (a byte per MinHash) and bands (bucket keys)."""
+    n_bands, band_rows = bands_for(threshold)
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -184,8 +197,8 @@ def signatures(documents: DataFrame) -> DataFrame:
                     rows.append((doc_id, None, None, None))
                     continue
                 least = minhashes(grams)
-                bands = least[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
-                keys = np.arange(BANDS, dtype=np.uint64)
+                bands = least[:n_bands * band_rows].reshape(n_bands, band_rows)
+                keys = np.arange(n_bands, dtype=np.uint64)
                 for column in bands.T:
                     keys = _mixed(keys * np.uint64(_BASE) + column)
                 rows.append((doc_id, blake2b(grams.tobytes(), digest_size=16).digest(), least.astype(np.uint8).tobytes(), keys.view(np.int64)))
@@ -194,9 +207,9 @@ def signatures(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(sign, "doc_id long, grams binary, signature binary, bands array<long>")
 
 
-def _candidate_groups(classes: DataFrame) -> DataFrame:
+def _candidate_groups(classes: DataFrame, threshold: float) -> DataFrame:
     """(node, component): classes connected by pairs that may be similar."""
-    needed = least_agreement()
+    needed = least_agreement(threshold)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(batches, "_pair"):
@@ -269,11 +282,11 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD) -> Dat
     least doc_id. n_links counts the other documents that one is linked to, equal ones included. Null and empty
     texts are alone in their class. Case and punctuation count. Only doc_id and text are looked at.
     """
-    signed = written(signatures(documents), "signatures")
+    signed = written(signatures(documents, threshold), "signatures")
     classes = written(signed.where("grams is not null").groupBy("grams").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"),
         F.first("bands").alias("bands")), "text-classes")
-    groups = _candidate_groups(classes)
+    groups = _candidate_groups(classes, threshold)
     grouped = classes.select("first_id", "copies", "grams").join(groups, F.col("first_id") == F.col("node")).drop("node")
     found = written(_verified(documents, written(grouped, "candidate-groups"), threshold), "verified-links")
     components = connected_components(found.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
