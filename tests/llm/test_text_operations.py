@@ -261,6 +261,12 @@ def test_models_take_odd_rows_and_empty_tables(spark, docs, empty):
     assert quality_model.score(docs, net).where("score between 0 and 1").count() == docs.count()
 
 
+def test_quality_is_neutral_when_no_label_matches(spark, docs):
+    for labels in ([], [(-1, 0), (-2, 1), (-3, 0)]):
+        net = quality_model.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert quality_model.score(docs, net).where("score = 0.5 and predicted = 1").count() == docs.count()
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, sf0001):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:

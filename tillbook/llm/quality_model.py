@@ -70,11 +70,15 @@ def spread_halves(text: str | None) -> bytes:
 
 
 def fit(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> QualityNet:
-    """Trains by gradient descent (Adam) on the log loss; the same input gives the same network."""
+    """Trains by gradient descent (Adam) on the log loss; the same input gives the same network.
+
+    Without texts nothing is learned, and the network gives every text a neutral score of 0.5.
+    """
     rng = np.random.default_rng(seed)
     net = QualityNet(rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
                      rng.normal(0, 0.1, 2 * FILTERS).astype(np.float32), 0.0)
     if not len(texts):
+        net.out[:] = 0
         return net
     padded = np.zeros((len(texts), TRAINING_HALVES * HALF_CHUNK), np.uint8)
     for row, text in zip(padded, texts):
@@ -142,7 +146,7 @@ def train(documents: DataFrame, labelled: DataFrame, per_class: int = TRAINING_D
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .mapInPandas(shown, "doc_id long, quality int, data binary").toPandas().sort_values(["doc_id", "data"]))
     net = fit([bytes(x) for x in rows["data"]], rows["quality"].to_numpy(np.float32))
-    if len(shares) == 2:  # the classes are trained on alike, but are not equally frequent
+    if len(rows) and len(shares) == 2:  # the classes are trained on alike, but are not equally frequent
         seen = rows["quality"].value_counts()
         net.out_bias += float(np.log(shares[1] / shares[0] * seen.get(0, 1) / seen.get(1, 1)))
     return net
