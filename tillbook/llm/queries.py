@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
-    jaccard_join, language_id, mixing, packing, quality_model, quality_rules, token_counts, token_files, url_filter, winnowing)
+    jaccard_join, language_id, language_model, mixing, packing, quality_model, quality_rules, token_counts, token_files, url_filter, winnowing)
 from tillbook.llm.shared import held_out, map_with_next
 from tillbook.sources.tables import read_table
 
@@ -108,6 +108,14 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is under a trigram model, which learns from four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score_documents(docs, ~held).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, and how many documents it is linked to."""
     return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
