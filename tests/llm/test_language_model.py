@@ -87,13 +87,13 @@ def test_odds_sum_to_one():
     for context in range(5):
         for first in range(6):
             asked = [context << 48 | first << 16 | w for w in (*range(10), language_model.RARE)]
-            assert (10 ** trie.log10(np.array(asked, np.uint64))).sum() == pytest.approx(1, abs=0.001)
+            assert (10 ** (-trie.steps(np.array(asked, np.uint64)) / language_model.STEPS)).sum() == pytest.approx(1, abs=0.001)
 
 
 def test_nothing_to_learn_from_and_repeated_rows(spark):
-    frame = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, None)], "doc_id long, text string")
+    frame = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, None), (None, "c")], "doc_id long, text string")
     found = score_documents(frame, F.lit(None).cast("boolean")).collect()
-    assert sorted(r["doc_id"] for r in found) == [1, 1, 2] and all(r["n_known"] == 0 and r["score"] == r["base_score"] == 0 for r in found)
+    assert sorted(r["doc_id"] or 0 for r in found) == [0, 1, 1, 2] and all(r["n_known"] == 0 and r["score"] == r["base_score"] == 0 for r in found)
     assert score_documents(frame.limit(0), F.lit(True)).count() == 0
 
 

@@ -38,9 +38,11 @@ DISCOUNT = 0.75
 STEPS = 4096
 #: Events in a shard, about, and the most training events of one middle word that share a context.
 SHARD_EVENTS, CONTEXT_EVENTS = 2_000_000, 1_000_000
-_PARTS = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _PACKED = "kind int, shard int, first_row long, n int, data binary"
 _DOCUMENTS, _TRIGRAMS, _RARE_WORDS = range(3)
+#: Stands for a null doc_id on its way.
+NO_ID = -1 << 63
 
 
 @dataclass
@@ -54,7 +56,7 @@ class Words:
     different: int
 
     def __post_init__(self):
-        every = np.log10(self.tokens + 0.5 * (self.different + 1))
+        self.every = every = np.log10(self.tokens + 0.5 * (self.different + 1))
         rare_tokens, rare_words = self.tokens - int(self.counts.sum()), self.different - len(self.counts)
         self.rare_mass = rare_tokens + 0.5 * (rare_words + 1)
         #: log10 of each code's share of all tokens; RARE stands for all rare and unseen words.
@@ -135,7 +137,7 @@ def _events(documents: DataFrame, words: Words, shards: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            doc_ids = np.asarray(batch.column("doc_id").fill_null(0)).astype(np.int64)
+            doc_ids = np.asarray(batch.column("doc_id").fill_null(NO_ID)).astype(np.int64)
             known = np.asarray(batch.column("known").fill_null(False).cast(pa.uint8()))
             for at, data, edges in text_blocks(batch.column("text")):
                 first, texts, out = row + at, len(edges) - 1, []
@@ -144,9 +146,9 @@ def _events(documents: DataFrame, words: Words, shards: int) -> DataFrame:
                 codes[np.arange(len(hashes)) + 3 * text + 2] = words.coded(hashes)
                 last = np.cumsum(np.bincount(text, minlength=texts) + 3) - 1
                 codes[last] = words.coded(np.array([END]))[0]
-                of = np.repeat(np.arange(texts), np.diff(last, prepend=-1))[2:].astype(np.uint64)
+                of = np.repeat(np.arange(texts), np.diff(last, prepend=-1))[2:]
                 real = codes[2:] != BEFORE
-                keys = of << np.uint64(48)
+                keys = of.astype(np.uint64) << np.uint64(48)
                 for k, part in enumerate((codes[:-2], codes[1:-1], codes[2:])):
                     keys |= part.astype(np.uint64) << np.uint64(32 - 16 * k)
                 keys, times = np.unique(keys[real], return_counts=True)
@@ -158,7 +160,10 @@ def _events(documents: DataFrame, words: Words, shards: int) -> DataFrame:
                 order = rare[np.argsort(hashes[rare], kind="stable")]
                 where = (hashes[order] % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.int64)
                 out += _by_shard(_RARE_WORDS, where, [text[order].astype(np.uint16), hashes[order]], known[at:at + texts])
-                out.append((_DOCUMENTS, first % shards, texts, _packed(doc_ids[at:at + texts])))
+                size, coded = np.bincount(of[real], minlength=texts), real & (codes[2:] != RARE)
+                n_known = np.bincount(of[coded], minlength=texts)
+                base = np.bincount(of[coded], words.share[codes[2:][coded]], texts)
+                out.append((_DOCUMENTS, first % shards, texts, _packed(doc_ids[at:at + texts], size, n_known, base)))
                 kind, shard, n, data = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(kind, pa.int32()), pa.array(shard, pa.int32()), pa.array([first] * len(out), pa.int64()), pa.array(n, pa.int32()),
@@ -209,20 +214,20 @@ def trie_arrays(keys: np.ndarray, counts: np.ndarray, words: Words) -> dict[str,
 
 
 class Trie:
-    """Looks up log10 probabilities in mapped arrays."""
+    """Looks up probabilities in mapped arrays."""
 
     def __init__(self, arrays: dict[str, np.ndarray], words: Words):
         self._arrays, self._words = arrays, words
         self._levels = {name: Monotone({part: arrays[f"{name}.{part}"] for part in ("low", "high", "ones", "size")})
                         for name in ("pairs", "histories", "followers", "starts", "trigrams")}
 
-    def _log10(self, name: str, i: np.ndarray) -> np.ndarray:
-        return self._arrays[name][i] / -float(STEPS)
+    def _steps(self, name: str, i: np.ndarray) -> np.ndarray:
+        return self._arrays[name][i].astype(np.int64)
 
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """For trigrams as in ``trie_arrays``: the longest one known decides, after what shorter ones take for themselves."""
+    def steps(self, keys: np.ndarray) -> np.ndarray:
+        """-log10 of the odds of trigrams (as in ``trie_arrays``), in ``STEPS``: the longest part that is known decides."""
         last = (keys & np.uint64(0xFFFF)).astype(np.int64)
-        out, contexts, level = self._words.share[last].copy(), self._arrays["contexts"], self._levels
+        out, contexts, level = np.rint(-STEPS * self._words.share[last]).astype(np.int64), self._arrays["contexts"], self._levels
         if not len(contexts) or not len(keys):
             return out
         context = keys >> np.uint64(32)
@@ -231,7 +236,7 @@ class Trie:
         number = number[seen].astype(np.int64)
         pair = level["pairs"].find(number << 16 | last[seen])
         known = pair >= 0
-        found = np.where(known, self._log10("pair_odds", np.maximum(pair, 0)), self._log10("left", number) + out[seen])
+        found = np.where(known, self._steps("pair_odds", np.maximum(pair, 0)), self._steps("left", number) + out[seen])
 
         asked, asked_no = np.unique((keys[seen] >> np.uint64(16) & np.uint64(0xFFFF)).astype(np.int64) | number << 16, return_inverse=True)
         history = level["histories"].find(asked)
@@ -239,43 +244,71 @@ class Trie:
         begin, end = level["starts"][there], level["starts"][there + 1]
         base = np.where(begin > 0, level["trigrams"][np.maximum(begin - 1, 0)] + 1, 0)
         followed = np.flatnonzero(history[asked_no] >= 0)
-        found[followed] += self._log10("history_left", history[asked_no[followed]])
+        found[followed] += self._steps("history_left", history[asked_no[followed]])
         both = followed[known[followed]]
         of = asked_no[both]
         place = pair[both] - level["followers"][number[both]]
         trigram = level["trigrams"].find(base[of] + place)
         hit = (trigram >= 0) & (trigram < end[of])
-        found[both[hit]] = self._log10("odds", trigram[hit])
+        found[both[hit]] = self._steps("odds", trigram[hit])
         out[seen] = found
         return out
 
 
-def _sums(rows: np.ndarray, **amounts: np.ndarray) -> pd.DataFrame:
-    found, where = np.unique(rows, return_inverse=True)
-    return pd.DataFrame({"row": found, "doc_id": None} | {k: np.bincount(where, a, len(found)) for k, a in amounts.items()})
-
-
-def _trigram_scores(shard: int, parts: pd.DataFrame, words: Words, folder: str) -> pd.DataFrame:
-    columns = zip(*(_unpacked(d, n, "u2 u2 u2 u2 u4 u1") for n, d in zip(parts["n"], parts["data"])))
-    text, u, v, w, times, known = map(np.concatenate, columns)
-    rows = np.repeat(parts["first_row"].to_numpy(), parts["n"]) + text
-    keys = _context(v, u, words).astype(np.uint64) << np.uint64(32) | u.astype(np.uint64) << np.uint64(16) | w
-    keys, of = np.unique(keys, return_inverse=True)
-    counts = np.bincount(of, times * known, len(keys)).astype(np.int64)
+def _per_text(text: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of neighbouring amounts that belong to the same text."""
+    first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
+    return text[first], np.add.reduceat(amounts, first)
+
+
+def _replies(parts: pd.DataFrame, of: np.ndarray, values: np.ndarray, times: np.ndarray | None = None) -> Iterator[tuple[int, bytes]]:
+    """For each packed part, its texts and what was found for them: summed if ``times`` are given, else event by event."""
+    at = 0
+    for n, data in zip(parts["n"], parts["data"]):
+        text = _unpacked(data, n, "u2")[0]
+        found = values[of[at:at + n]]
+        if times is not None:
+            text, found = _per_text(text, found * times[at:at + n])
+        yield len(text), _packed(text, found)
+        at += n
+
+
+def _trigram_replies(shard: int, parts: pd.DataFrame, words: Words, folder: str) -> Iterator[tuple[int, bytes]]:
+    keys, times, known = [], [], []
+    for n, data in zip(parts["n"], parts["data"]):
+        _, u, v, w, t, k = _unpacked(data, n, "u2 u2 u2 u2 u4 u1")
+        keys.append(_context(v, u, words).astype(np.uint64) << np.uint64(32) | u.astype(np.uint64) << np.uint64(16) | w)
+        times.append(t)
+        known.append(k)
+    times = np.concatenate(times)
+    keys, of = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(of, times * np.concatenate(known), len(keys)).astype(np.int64)
     write_arrays(path := f"{folder}/shard-{shard:06d}.trie", trie_arrays(keys[counts > 0], counts[counts > 0], words))
-    log10 = Trie(mapped_arrays(path), words).log10(keys)[of]
-    coded = w != RARE
-    return _sums(rows, n_tokens=times, n_known=times * coded, base_score=np.where(coded, times * words.share[w], 0.0), score=times * log10)
+    return _replies(parts, of, Trie(mapped_arrays(path), words).steps(keys), times)
 
 
-def _rare_word_scores(parts: pd.DataFrame, words: Words) -> pd.DataFrame:
-    text, hashes, known = map(np.concatenate, zip(*(_unpacked(d, n, "u2 u8 u1") for n, d in zip(parts["n"], parts["data"]))))
-    rows = np.repeat(parts["first_row"].to_numpy(), parts["n"]) + text
+def _rare_word_replies(parts: pd.DataFrame) -> Iterator[tuple[int, bytes]]:
+    hashes, known = map(np.concatenate, zip(*(_unpacked(d, n, "u2 u8 u1")[1:] for n, d in zip(parts["n"], parts["data"]))))
     found, of = np.unique(hashes, return_inverse=True)
-    counts = np.bincount(of, known, len(found))
-    log10 = np.log10(counts + 0.5)[of]
-    every = np.log10(words.tokens + 0.5 * (words.different + 1))
-    return _sums(rows, n_tokens=np.zeros(len(rows)), n_known=(counts > 0)[of], base_score=log10 - every, score=log10 - np.log10(words.rare_mass))
+    return _replies(parts, of, np.bincount(of, known, len(found)).astype(np.int64))
+
+
+def _text_scores(replies: pd.DataFrame, words: Words) -> pd.DataFrame:
+    """Puts together what the shards found for the texts of one block."""
+    own = replies[replies["kind"] == _DOCUMENTS].iloc[0]
+    doc_ids, n_tokens, n_known, base = _unpacked(own["data"], own["n"], "i8 i8 i8 f8")
+    steps, rare, n_rare = (np.zeros(len(doc_ids)) for _ in range(3))
+    for kind, n, data in zip(replies["kind"], replies["n"], replies["data"]):
+        if kind == _TRIGRAMS:
+            text, found = _unpacked(data, n, "u2 i8")
+            steps[text] += found
+        elif kind == _RARE_WORDS:
+            text, found = _unpacked(data, n, "u2 i8")
+            rare += np.bincount(text, np.log10(found + 0.5), len(doc_ids))
+            n_rare += np.bincount(text, minlength=len(doc_ids))
+            n_known = n_known + np.bincount(text[found > 0], minlength=len(doc_ids))
+    return pd.DataFrame({"doc_id": doc_ids, "n_tokens": n_tokens, "n_known": n_known, "base_score": base + rare - n_rare * words.every,
+                         "score": -steps / STEPS + rare - n_rare * np.log10(words.rare_mass)})
 
 
 def score_documents(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -293,17 +326,12 @@ def score_documents(documents: DataFrame, learn_from: Column) -> DataFrame:
 
     def score(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         kind, shard = key
-        if kind == _TRIGRAMS:
-            found = _trigram_scores(shard, parts, sent.value, folder)
-        elif kind == _RARE_WORDS:
-            found = _rare_word_scores(parts, sent.value)
-        else:
-            doc_ids = [_unpacked(d, n, "i8")[0] for n, d in zip(parts["n"], parts["data"])]
-            rows = [first + np.arange(n) for first, n in zip(parts["first_row"], parts["n"])]
-            found = pd.DataFrame({"row": np.concatenate(rows), "doc_id": np.concatenate(doc_ids)}).assign(
-                n_tokens=0, n_known=0, base_score=0.0, score=0.0)
-        return found.astype({"n_tokens": "int64", "n_known": "int64"})
-
-    parts = _events(documents, words, shards).groupBy("kind", "shard").applyInPandas(score, _PARTS)
-    totals = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    return parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *totals).drop("row").withColumn("train_tokens", F.lit(words.tokens).cast("long"))
+        if kind == _DOCUMENTS:
+            return parts[["first_row", "kind", "n", "data"]]
+        found = _trigram_replies(shard, parts, sent.value, folder) if kind == _TRIGRAMS else _rare_word_replies(parts)
+        n, data = zip(*found)
+        return pd.DataFrame({"first_row": parts["first_row"], "kind": kind, "n": n, "data": data})
+
+    replies = _events(documents, words, shards).groupBy("kind", "shard").applyInPandas(score, "first_row long, kind int, n int, data binary")
+    return (replies.groupBy("first_row").applyInPandas(lambda block: _text_scores(block, sent.value), _SCORES)
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))).withColumn("train_tokens", F.lit(words.tokens).cast("long")))
