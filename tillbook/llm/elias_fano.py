@@ -14,6 +14,7 @@ import numpy as np
 from pyarrow import fs
 
 _BLOCK = 8  # words of 64 bits between two counts of set bits
+#: Numbers that are worked on in one go.
 _QUESTIONS = 1 << 15
 #: The place of the k-th set bit of each byte.
 _IN_BYTE = np.zeros((256, 8), np.uint8)
@@ -36,12 +37,13 @@ class Monotone:
         values = values.astype(np.int64)
         n, top = len(values), int(values[-1]) if len(values) else 0
         bits = max(0, (top // max(n, 1)).bit_length() - 1)
-        low = ((values[:, None] >> np.arange(bits)) & 1).astype(np.uint8) if bits else np.zeros((n, 0), np.uint8)
+        low = [np.packbits(((values[at:at + _QUESTIONS, None] >> np.arange(bits)) & 1).astype(np.uint8), bitorder="little")
+               for at in range(0, n if bits else 0, _QUESTIONS)]
         unary = np.zeros(-(-((top >> bits) + n + 1) // (64 * _BLOCK)) * 64 * _BLOCK, np.uint8)
         unary[(values >> bits) + np.arange(n)] = 1
         high = np.packbits(unary, bitorder="little").view("<u8")
         ones = np.concatenate(([0], np.cumsum(np.bitwise_count(high).reshape(-1, _BLOCK).sum(axis=1, dtype=np.int64))))[:-1]
-        packed = np.concatenate((np.packbits(low, bitorder="little"), np.zeros(8, np.uint8)))
+        packed = np.concatenate((*low, np.zeros(8, np.uint8)))
         return cls({"low": packed, "high": high, "ones": ones, "size": np.array([n, bits, top])})
 
     def _select(self, which: np.ndarray, one: bool) -> np.ndarray:

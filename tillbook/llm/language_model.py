@@ -37,9 +37,11 @@ DISCOUNT = 0.75
 #: A stored probability is -log10 p in steps of one part in this many.
 STEPS = 4096
 #: Events in a shard, about, and the most training events of one middle word that share a context.
-SHARD_EVENTS, CONTEXT_EVENTS = 2_000_000, 1_000_000
+SHARD_EVENTS, CONTEXT_EVENTS = 1_000_000, 500_000
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _PACKED = "kind int, shard int, first_row long, n int, data binary"
+#: Trigrams looked up in one go, which bounds the memory it takes.
+LOOK_UPS = 1 << 17
 _DOCUMENTS, _TRIGRAMS, _RARE_WORDS = range(3)
 #: Stands for a null doc_id on its way.
 NO_ID = -1 << 63
@@ -284,7 +286,10 @@ def _trigram_replies(shard: int, parts: pd.DataFrame, words: Words, folder: str)
     keys, of = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.bincount(of, times * np.concatenate(known), len(keys)).astype(np.int64)
     write_arrays(path := f"{folder}/shard-{shard:06d}.trie", trie_arrays(keys[counts > 0], counts[counts > 0], words))
-    return _replies(parts, of, Trie(mapped_arrays(path), words).steps(keys), times)
+    trie, steps = Trie(mapped_arrays(path), words), np.empty(len(keys), np.int64)
+    for at in range(0, len(keys), LOOK_UPS):
+        steps[at:at + LOOK_UPS] = trie.steps(keys[at:at + LOOK_UPS])
+    return _replies(parts, of, steps, times)
 
 
 def _rare_word_replies(parts: pd.DataFrame) -> Iterator[tuple[int, bytes]]:
