@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
-    jaccard_join, language_id, language_model, mixing, packing, quality_model, quality_rules, token_counts, token_files, url_filter, winnowing)
+    collocations, jaccard_join, language_id, language_model, mixing, packing, quality_model, quality_rules, token_counts, token_files, url_filter,
+    winnowing)
 from tillbook.llm.shared import held_out, map_with_next
 from tillbook.sources.tables import read_table
 
@@ -108,6 +109,11 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
 def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable every document is under a trigram model, which learns from four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
