@@ -12,9 +12,10 @@ from tillbook import schemas as S
 from tillbook.operators import body as B
 from tillbook.operators import ledger as L
 from tillbook.operators.classify import Dictionary, classify_best
-from tillbook.plans.batch import parse_landing
+from tillbook.plans.batch import parse_landing, run_batch
 from tillbook.sources import deliveries, landing
 from tillbook.sources.dictionary import keyword_rows
+from tillbook.streaming.ingest import LandingIngest
 
 DATE = {"headerData": {"date": "2025-01-02T10:00:00.000Z"}}
 
@@ -110,6 +111,29 @@ def test_text_after_a_document_and_numbers_for_text_are_rejected(spark):
     assert found == {i: reason for i, (reason, _) in enumerate(cases)}
 
 
+def test_only_standard_json_and_every_quoted_name_is_taken(spark, tmp_path):
+    good = json.dumps({"header": [DATE], "body": [sale("a", 100)]})
+    names = ["a\u2028b", "a\u2029b", "a\x85b", "a\rb", 'say ""x"", now', "\u2028", ""]
+    lines = "\r\n".join(["item_name,quantity,price,discount_value,discount,time,date", *(f'"{n}",1,5.10,0,no,10:00,2025-01-02' for n in names), "x,1,1,0,no,10:00,2025-01-02\r\x85", ""])
+    # made-up files: single quotes, a raw tab in a string, NaN, a comment, a comma too many
+    bad = [good.replace('"', "'"), good.replace('"a"', '"a\tb"'), good.replace("100", "NaN"), "/* x */" + good, good.replace("100", "100,")]
+    files = [("good.json", good), ("list.json", f"[{good}, {good}]"), ("names.csv", lines), *((f"bad{i}.json", t) for i, t in enumerate(bad))]
+    frame = spark.createDataFrame([(i, path, None, ts(2025, 1, 3), text) for i, (path, text) in enumerate(files)], S.LANDING_FILES)
+    docs, rows = parse_landing(landing.route(frame))
+    assert {(r.file_path, r.reject) for r in docs.collect()} == {("good.json", None), ("list.json", None), *((f"bad{i}.json", "corrupt") for i in range(5))}
+    read = [n.replace('""', '"') or None for n in names]
+    assert [r.item_name for r in rows.orderBy("line_no").collect()] == [*read, "x"]
+
+    dictionary = Dictionary(keyword_rows(rules_frame(spark, GOLDEN_RULES)))
+    batch = run_batch(spark, frame, dictionary, PROFILES, *(str(tmp_path / n) for n in ("ledger", "quarantine", "export")))
+    stream = LandingIngest(spark, str(tmp_path / "stream"), dictionary, PROFILES)
+    stream(frame, 0)
+    for booked, rejected in ((batch.rows, batch.quarantine), (stream.ledger(), stream.quarantine())):
+        assert {r.item_name for r in booked.where("source_file = 'names.csv'").collect()} == set(read)
+        assert booked.where("source_file like '%json'").count() == 3
+        assert {(r.file_path, r.reason) for r in rejected.where("reason = 'corrupt'").collect()} == {(f"bad{i}.json", "corrupt") for i in range(5)}
+
+
 def test_a_value_that_moves_to_another_field_is_a_change(spark):
     # Made up for the test: the second arrival has the same text one field further on.
     rows = [("a.csv", 1, "x", "2", None, ts(2025, 1, 3)), ("a.csv", 1, "x", None, "2", ts(2025, 1, 4))]
