@@ -50,6 +50,8 @@ def test_piece_encoder_gives_the_librarys_ids(name, rows):
     coder = piece_encoder.PieceEncoder(queries.tokenizer_path(name))
     library = Tokenizer.from_file(queries.tokenizer_path(name))
     odd = ["a  b", " a", "a ", "a \n b\n", "don't 'S", "中文 ½² 12a_3", "a b​c", "x  <|endoftext|> y", "a\x00 b", "l'été D'ÉTÉ"]
+    rng, signs = random.Random(8), [*"ab é's1½中\n\t \x0b\x85\xa0\u3000   .,\x00\x1c", "<|endoftext|>", " the"]
+    odd += ["".join(rng.choices(signs, k=rng.randint(1, 25))) for _ in range(5000)]  # made-up texts, many with runs of white space
     for text in [*odd, *(r[1] for r in rows if r[1])]:
         assert np.frombuffer(coder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -19,12 +20,13 @@ from tillbook.llm.piece_encoder import encoder
 from tillbook.llm.shared import running_total
 from tillbook.sinks.intermediate import written
 
-PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary"
+PIECES = "doc_id long, start long, length int, doc_tokens long, ids_crc32 long"
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int) -> DataFrame:
-    """Every document's ids (32-bit integers) with ``end_id`` behind them, cut into pieces of ``sequence_length`` and a rest.
+    """Every document's ids with ``end_id`` behind them, cut into pieces of ``sequence_length`` and a rest.
 
+    A piece is told by where it begins; ids_crc32 is a checksum of its ids as little-endian 32-bit integers.
     A null text is empty, so it gives one piece of one id. ``tokenizer_file`` must be readable on every executor.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -33,8 +35,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, sequenc
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = coder.ids(text or "") + end
-                rows += [(doc_id, at // 4, len(part := ids[at:at + size]) // 4, len(ids) // 4, part) for at in range(0, len(ids), size)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+                rows += [(doc_id, at // 4, len(part := ids[at:at + size]) // 4, len(ids) // 4, crc32(part)) for at in range(0, len(ids), size)]
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids_crc32"])
 
     return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
 
@@ -90,4 +92,4 @@ def pack(pieces: DataFrame, sequence_length: int) -> DataFrame:
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids: the spans that sequences are made from."""
     pieces = token_pieces(documents, tokenizer_file, end_id, sequence_length)
-    return pack(written(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces"), sequence_length)
+    return pack(written(pieces, "token-pieces"), sequence_length)

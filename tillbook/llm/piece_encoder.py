@@ -9,6 +9,7 @@ model. Texts that the cuts cannot be proven for go to the library whole; the ids
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 
@@ -22,7 +23,8 @@ MEMO_KEY_CHARS = 48
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Characters that only Python's own splitting takes for white space.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
-_RUNS = regex.compile(f"[{SPACE}] | [{SPACE}]")
+#: White space beside a space, where that is not a space too.
+_RUNS = re.compile("[@] | [@]".replace("@", SPACE.replace(" ", "", 1)))
 #: The split of byte-level files: contractions, words, numbers and signs with one space before them, white space.
 _BYTE_LEVEL = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^@\p{L}\p{N}]+|[@]+(?![^@])|[@]+").replace("@", SPACE)
 #: How byte-level vocabularies write bytes: printable ones as they are, the rest from U+0100 on.
@@ -102,7 +104,7 @@ class PieceEncoder:
 
     def _spaced_words(self, text: str) -> list[str]:
         """Cuts before each single space; a text with longer runs of white space, or a special string, stays whole."""
-        if "\0" in text or _RUNS.search(text) or any(s in text for s in self.specials):
+        if "\0" in text or "  " in text or " \n" in text or "\n " in text or _RUNS.search(text) or any(s in text for s in self.specials):
             return [text]
         return text.replace(" ", "\0 ").split("\0")
 
