@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -151,6 +152,29 @@ def test_mixed_documents_hold_the_words_taken(docs, rows):
         assert set(WORD.findall(r["text"])) <= set(WORD.findall(texts[r["doc_id"]])) and r["n_chars"] == len(r["text"])
 
 
+def test_mixed_parts_that_were_not_neighbours_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 8)
+    rows = [(i, " ".join(f"{i}_{k}" for k in range(150 + i)), "ab"[i % 2]) for i in range(60)]
+    holes = 0
+    for r in mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        for part in r["text"].split("\n\n"):
+            places = [int(w.split("_")[1]) for w in part.split()]
+            assert places == list(range(places[0], places[0] + len(places)))
+            holes += places[0] > 0
+    assert holes
+
+
+def test_mixing_a_long_text_takes_time_in_proportion(spark):
+    def seconds(n):
+        frame = spark.createDataFrame([(0, "word " * n, "a"), (1, "other " * 50, "b")], "doc_id long, text string, source string")
+        began = time.perf_counter()
+        assert mixing.mixed_documents(frame).agg(F.sum(F.length("text"))).first()[0] > 0
+        return time.perf_counter() - began
+
+    seconds(1000)
+    assert seconds(800_000) < 6 * seconds(200_000) + 2
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, empty, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", 8)  # so that the large group is cut into blocks
     rng = random.Random(9)

@@ -124,7 +124,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0)
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
     """The documents' columns, with ``text`` (and ``n_chars``) as often and as far as the mix takes it.
 
-    A document taken several times holds its text so often, one copy a line; parts of a copy keep their order.
+    A document taken several times holds its text so often. Parts keep their order; a blank line stands between copies
+    and where words between two parts are left out.
     Documents that the mix leaves out go. Of rows that share a
     doc_id, each is given the words taken of all of them.
     """
@@ -132,9 +133,17 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, se
     spans, _ = mix(documents, weights, seed)
     taken = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pass", "start", "length"))).alias("_taken"))
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    copies = F.transform(F.array_distinct(F.transform("_taken", lambda t: t["pass"])), lambda p: F.array_join(F.flatten(F.transform(
-        F.filter("_taken", lambda t: t["pass"] == p), lambda t: F.slice("_words", t["start"].cast("int") + 1, t["length"].cast("int")))), ""))
-    out = documents.join(taken, "doc_id").withColumn("_words", words).withColumn("text", F.array_join(copies, "\n"))
+
+    def parts(words: Column) -> Column:
+        def part(now: Column, i: Column) -> Column:
+            before = F.get("_taken", i - 1)
+            goes_on = (before["pass"] == now["pass"]) & (before["start"] + before["length"] == now["start"])
+            gap = F.when((i > 0) & ~goes_on, F.lit("\n\n")).otherwise(F.lit(""))
+            return F.concat(gap, F.array_join(F.slice(words, now["start"].cast("int") + 1, now["length"].cast("int")), ""))
+        return F.array_join(F.transform("_taken", part), "")
+
+    # as the only element of a list, the words are split off once and not again for every part
+    out = documents.join(taken, "doc_id").withColumn("text", F.get(F.transform(F.array(words), parts), 0))
     if "n_chars" in columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return out.select(columns)
