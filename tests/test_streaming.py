@@ -16,7 +16,7 @@ from tillbook.operators.classify import Dictionary
 from tillbook.plans import jobs
 from tillbook.plans.batch import run_batch
 from tillbook.sources.dictionary import keyword_rows
-from tillbook.streaming import daily, documents, ingest
+from tillbook.streaming import daily, documents, ingest, receipt_folder
 
 LANDING = pa.schema([("file_id", pa.int64()), ("file_path", pa.string()), ("mime_type", pa.string()),
                      ("received_at", pa.timestamp("us", tz="UTC")), ("payload", pa.string())])
@@ -148,6 +148,58 @@ def test_receipt_files_are_booked_and_retired_after_their_batch(spark, tmp_path)
     assert len(list(src.iterdir())) < 3
 
 
+def test_the_oldest_delivery_stays_whatever_batch_brings_it(spark, tmp_path):
+    work = ingest.LandingIngest(spark, str(tmp_path / "out"), Dictionary(keyword_rows(rules_frame(spark, GOLDEN_RULES))), PROFILES)
+    # made-up deliveries of one path: the oldest comes in the second batch, a corrupt one is older than all but that
+    arrivals = [(1, 5, json.dumps(R1)), (2, 3, "{"), (3, 2, json.dumps(R2)), (4, 4, json.dumps(R1))]
+    for batch_id, (file_id, day, payload) in enumerate(arrivals):
+        frame = spark.createDataFrame([(file_id, "in/r.json", None, ts(2026, 1, day), payload)], S.LANDING_FILES)
+        for _ in range(2):  # each batch is run again
+            work(frame, batch_id)
+    alone = ingest.LandingIngest(spark, str(tmp_path / "alone"), work.dictionary, PROFILES)
+    alone(spark.createDataFrame([(3, "in/r.json", None, ts(2026, 1, 2), json.dumps(R2))], S.LANDING_FILES), 0)
+    assert sorted(map(str, work.ledger().collect())) == sorted(map(str, alone.ledger().collect())) and alone.ledger().count() == 1
+    assert work.quarantine().count() == 0
+
+
+def test_a_folder_is_booked_once_and_emptied_after_any_stop(spark, tmp_path):
+    src, archive = tmp_path / "in" / "sub", tmp_path / "archive"
+    src.mkdir(parents=True)
+    # made-up receipts; the text file is not one
+    texts = {"r1.json": json.dumps(R1), "r3 ż.csv": R3, "bad.json": "{", "empty.csv": "", "note.txt": "x"}
+    for name, text in texts.items():
+        (src / name).write_text(text, encoding="utf-8")
+    dictionary = Dictionary(keyword_rows(rules_frame(spark, GOLDEN_RULES)))
+
+    def work(kind=receipt_folder.FolderIngest):
+        return kind(spark, f"file://{tmp_path}/in", f"file://{archive}", str(tmp_path / "out"), dictionary, PROFILES)
+
+    class StopsBeforeTheCommit(receipt_folder.FolderIngest):
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            raise RuntimeError("stopped")
+
+    class StopsBeforeTheMove(receipt_folder.FolderIngest):
+        def retire(self, before=None):
+            if before is None:
+                raise RuntimeError("stopped")
+
+    left = lambda: sorted(p.name for p in src.iterdir())
+    for kind, error in ((StopsBeforeTheCommit, StreamingQueryException), (StopsBeforeTheMove, RuntimeError)):
+        with pytest.raises(error):
+            receipt_folder.book_folder(work(kind), str(tmp_path / "ckpt"))
+        assert left() == sorted(texts)
+    receipt_folder.book_folder(work(), str(tmp_path / "ckpt"))
+    assert left() == ["note.txt"] and work().ledger().count() == 8 and work().quarantine().count() == 2
+    (src / "r2.json").write_text(json.dumps(R2), encoding="utf-8")
+    (src / "r1.json").write_text(json.dumps(R2), encoding="utf-8")  # booked under this name before
+    receipt_folder.book_folder(work(), str(tmp_path / "ckpt"))
+    assert left() == ["note.txt", "r1.json"] and work().ledger().count() == 9
+    assert {(r.file_path.rpartition("/")[2], r.reason) for r in work().quarantine().collect()} == {("bad.json", "corrupt"), ("empty.csv", "empty")}
+    kept = {p.read_text(encoding="utf-8") for p in archive.rglob("*") if p.is_file() and not p.name.startswith(".")}
+    assert kept == {*texts.values(), json.dumps(R2)} - {"x"}
+
+
 def _forget_last_commit(ckpt):
     commits = sorted(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
     for name in (str(commits[-1]), f".{commits[-1]}.crc"):
