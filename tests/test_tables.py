@@ -84,6 +84,29 @@ def test_rewrites_that_stop_before_publishing_change_nothing(spark, tmp_path, mo
     assert [(r[0], r[6]) for r in _content(spark, path)] == [("a", D("1.00")), ("b", D("9.00"))]
 
 
+def test_compaction_merges_files_and_changes_no_row(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "ledger")
+    undated = (*_row("n", 0, 0, "1.00")[:5], None, *_row("n", 0, 0, "1.00")[6:])
+    for i in range(4):
+        rows = [_row(f"f{i}", 0, k, "1.00", month=1 + k % 2) for k in range(6)]
+        ledger_table.append(spark, path, spark.createDataFrame([r[:15] for r in rows + [undated[:15]] * (i == 0)], S.LEDGER).coalesce(1))
+    before, running = _content(spark, path), ledger_table.read(spark, path)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ledger_table, "_publish", lambda *a: None)
+        assert all(r.files_before == r.files_after for r in ledger_table.compact(spark, path).collect())
+    assert _content(spark, path) == before
+    found = {r.purchase_month: (r.rows, r.files_before, r.files_after) for r in ledger_table.compact(spark, path).collect()}
+    assert len(found) == 3 and found[None] == (1, 1, 1) and all(v == (12, 4, 1) for k, v in found.items() if k)
+    assert _content(spark, path) == before and running.count() == len(before)
+    again = [p for p in (tmp_path / "ledger").rglob("*.parquet")]
+    assert all(r.files_before == r.files_after for r in ledger_table.compact(spark, path).collect())
+    assert [p for p in (tmp_path / "ledger").rglob("*.parquet")] == again
+    monkeypatch.setattr(ledger_table, "FILE_ROWS", 5)  # as a month with many rows
+    ledger_table.append(spark, path, spark.createDataFrame([_row("new", 0, k, "2.00")[:15] for k in range(3)], S.LEDGER).repartition(3))
+    assert max(r.files_after for r in ledger_table.compact(spark, path).collect()) <= 3
+    assert ledger_table.read(spark, path).count() == len(before) + 3
+
+
 def test_rows_stored_elsewhere_are_read_but_not_copied(spark, tmp_path):
     path = str(tmp_path / "ledger")
     base = spark.createDataFrame([_row("a", 0, 0, "1.00"), _row("b", 0, 0, "2.00", month=2)], S.LEDGER_HISTORY)

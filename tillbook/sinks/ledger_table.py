@@ -22,6 +22,8 @@ from tillbook.sources.tables import read_if_present
 
 MONTH = "purchase_month"
 VERSION = "version"
+#: Rows that a compacted month has in one file, about.
+FILE_ROWS = 1_000_000
 STORED_COLUMNS = S.LEDGER_COLUMNS + S.LOAD_COLUMNS
 _PUBLISHED = T.StructType([T.StructField(MONTH, T.StringType()), T.StructField(VERSION, T.LongType())])
 
@@ -61,14 +63,47 @@ def _current_version(spark: SparkSession, path: str) -> Column:
 
 def read(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
     """All current rows, with their purchase_month."""
-    schema = T.StructType(S.LEDGER_HISTORY.fields + [T.StructField(MONTH, T.StringType()), T.StructField(VERSION, T.LongType())])
     current = _current_version(spark, path)
-    rows = read_if_present(spark, _rows_path(path), schema).where(F.col(VERSION) == current).drop(VERSION)
+    rows = _current_rows(spark, path, current).drop(VERSION)
     if base is None:
         return rows
     return _with_month(_stored(base)).where(current == 0).unionByName(rows)
 
 
+def _current_rows(spark: SparkSession, path: str, current: Column | None = None) -> DataFrame:
+    schema = T.StructType(S.LEDGER_HISTORY.fields + [T.StructField(MONTH, T.StringType()), T.StructField(VERSION, T.LongType())])
+    return read_if_present(spark, _rows_path(path), schema).where(
+        F.col(VERSION) == (_current_version(spark, path) if current is None else current))
+
+
+def month_files(spark: SparkSession, path: str) -> DataFrame:
+    """How many rows each month has, and how many files a reader of it opens: purchase_month, rows, files."""
+    rows = _current_rows(spark, path)
+    if not rows.inputFiles():
+        return spark.createDataFrame([], f"{MONTH} string, rows long, files long")
+    return (rows.select(MONTH, F.col("_metadata.file_path").alias("_file")).groupBy(MONTH, "_file").agg(F.count("*").alias("_n"))
+            .groupBy(MONTH).agg(F.sum("_n").alias("rows"), F.count("*").alias("files")))
+
+
+def compact(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the small files that appends leave behind; returns purchase_month, rows, files_before and files_after.
+
+    Months with more files than their rows need are written anew, as they are, and published together. Readers see the
+    same rows at any moment, and one that has begun keeps its files, since replaced ones stay in place. How many files a
+    month gets depends on its rows alone, so a second run finds nothing to do.
+    """
+    needed = F.ceil(F.col("rows") / FILE_ROWS)
+    before = month_files(spark, path).withColumn("_needed", needed).checkpoint()
+    crowded = F.broadcast(before.where("files > _needed").select(_month_key().alias("_key"), "_needed"))
+    months = [r[0] for r in before.where("files > _needed").select(MONTH).collect()]
+    rows = _current_rows(spark, path).drop(VERSION).withColumn("_key", _month_key()).join(crowded, "_key")
+    spread = F.pmod(F.xxhash64(*S.LEDGER_KEY), F.col("_needed"))
+    replace_months(spark, path, months, rows.repartition("_key", spread).select(*STORED_COLUMNS, MONTH))
+    after = month_files(spark, path).select(_month_key().alias("_key"), F.col("files").alias("files_after"))
+    return (before.withColumn("_key", _month_key()).join(after, "_key")
+            .select(MONTH, "rows", F.col("files").alias("files_before"), "files_after"))
+
+
 def _write(rows: DataFrame, path: str, version: Column) -> None:
     (rows.select(*STORED_COLUMNS, MONTH).withColumn(VERSION, version)
      .write.mode("append").partitionBy(MONTH, VERSION).parquet(_rows_path(path)))
