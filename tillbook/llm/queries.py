@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
-    collocations, jaccard_join, language_id, language_model, mixing, packing, quality_model, quality_rules, token_counts, token_files, url_filter,
-    winnowing)
-from tillbook.llm.shared import held_out, map_with_next
+    collocations, jaccard_join, language_id, language_model, mixing, packing, quality_model, quality_rules, token_counts, token_files, url_filter)
+from tillbook.llm.shared import held_out
 from tillbook.sources.tables import read_table
 
 #: Ids that end a document, and the longest sequence and document a model takes.
@@ -80,24 +77,6 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                     failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by"))
 
 
-def fingerprint_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's fingerprint beside that of an edited copy, whose last third comes from the next document."""
-    def compare(documents: Iterator[tuple[int, str, str]]) -> Iterator[tuple]:
-        known = (None, None)
-        for doc_id, text, following in documents:
-            places, own = known[1] if known[0] == text else winnowing.fingerprint(text)
-            replaced = len(text) // 3
-            edited = text[:len(text) - replaced] + following[:replaced]
-            edited_places, edited_own = winnowing.fingerprint(edited)
-            known = (following, winnowing.fingerprint(following))
-            yield (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), winnowing.as_text(places, own),
-                   winnowing.as_text(edited_places, edited_own), winnowing.likeness(own, edited_own), winnowing.likeness(own, known[1][1]))
-
-    return map_with_next(
-        read_table(spark, tables_dir, "documents"), compare,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
-
-
 #: Which pages a crawl takes or leaves whatever their words say.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
