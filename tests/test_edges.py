@@ -163,23 +163,6 @@ def test_null_name_and_empty_dictionary_are_other(spark):
     assert {(r.line_no, r.category) for r in classify_best(lines, full).collect()} == {(0, "Other"), (1, "Dairy")}
 
 
-def test_large_dictionary_join_agrees_with_inline_matching(spark, sf001, monkeypatch):
-    from tillbook.operators import classify as K
-    from tillbook.plans.inputs import Inputs
-    inp = Inputs(spark, sf001)
-    lines = inp.classified_lines()
-    inline = K.classify_best(lines, inp.dictionary).select("fmt", "source_file", "doc_index", "line_no",
-                                                           "category", "type", "keyword")
-    monkeypatch.setattr(K, "INLINE_LIMIT", 0)
-    big = K.Dictionary(inp.keywords)
-    assert not big.inline
-    joined = K.classify_best(lines, big).select(*inline.columns)
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
-    every_inline = K.classify_all(lines, inp.dictionary).select(*inline.columns)
-    every_join = K.classify_all(lines, big).select(*inline.columns)
-    assert every_inline.exceptAll(every_join).count() == 0 and every_join.exceptAll(every_inline).count() == 0
-
-
 def test_landing_folder_reads_like_the_landing_table(spark, tmp_path):
     import json as _json
     from tests.receipts import R1, R3

@@ -14,7 +14,7 @@ def test_suggestions_recover_held_out_classes(spark, sf001):
     inp = Inputs(spark, sf001)
     names = (inp.classified_lines().where(F.col("name").isNotNull())
              .groupBy(F.col("name").alias("item_name")).agg(F.count("*").alias("lines")))
-    known = (classify_best(names, inp.dictionary, "item_name", key=("item_name",), filtered=True)
+    known = (classify_best(names, inp.dictionary, "item_name")
              .where(F.col("keyword").isNotNull()).select("item_name", "lines", "category", "type"))
     held = F.pmod(F.xxhash64("item_name"), F.lit(5)) == 0
     train, test = known.where(~held), known.where(held)

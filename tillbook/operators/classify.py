@@ -5,174 +5,102 @@ keyword as a literal substring. The best match is the earliest position in the
 name, then the longest keyword, then category, type and keyword in code-point
 order. No match, a null name or an empty dictionary gives 'Other' / 'Other'.
 
-The dictionary is a user-edited configuration table of bounded size. Up to
-``INLINE_LIMIT`` keywords it is compiled into the plan as one ``instr`` per
-keyword, so every row is classified where it is, with no join and no shuffle. A larger
-dictionary is matched with an exact n-gram equi-join instead (shuffle-based, no
-size assumption).
+All keywords are looked for at once, in one pass over a name (Aho-Corasick), so
+the plan and the time per line do not depend on the size of the dictionary. Lines
+are classified where they are, without a shuffle, and a name that a batch
+holds many times is matched once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 2000
-GRAM = 3
+FIELDS = ("category", "type", "keyword")
+_CLASS = "struct<category: string, type: string, keyword: string>"
 
 
 class Dictionary:
     """The usable keywords (see ``sources.dictionary.keyword_rows``) ready for matching.
 
-    Up to ``INLINE_LIMIT`` keywords, matching is unrolled into one ``contains``
-    test per keyword (and ``instr`` for the hits) inside a single SQL expression: plain integer arithmetic that
-    whole-stage codegen compiles, with no lambda and no allocation per keyword.
-    Keywords are numbered in (category, type, keyword) code-point order; a
-    matching keyword scores ``pos * 2^32 + (65535 - length) * 2^16 + number``,
-    so the least score is the earliest, then longest, then first-ordered match.
+    The dictionary is what a user typed, so it is read to the Spark driver and sent to every task whole.
     """
 
     def __init__(self, keywords: DataFrame):
-        self.frame = keywords
-        # One bounded read: at most INLINE_LIMIT + 1 rows ever reach the Spark driver.
-        rows = [r.asDict() for r in keywords.limit(INLINE_LIMIT + 1).collect()]
-        self.inline = len(rows) <= INLINE_LIMIT
-        self.rows = []
-        if self.inline:
-            rows.sort(key=lambda r: (r["category"], r["type"], r["keyword"]))
-            if any(len(r["keyword_lc"]) >= 65535 for r in rows):
-                self.inline = False
+        self.rows = sorted((r.category, r.type, r.keyword, r.keyword_lc) for r in keywords.select(*FIELDS, "keyword_lc").collect())
+
+    def best(self, lower_name: Column) -> Column:
+        """The class and keyword of the best match in a lower-case name, or null."""
+        return _matcher(self.rows, every=False)(lower_name)
+
+    def every(self, lower_name: Column) -> Column:
+        """The classes and keywords of all matches in a lower-case name (possibly none)."""
+        return _matcher(self.rows, every=True)(lower_name)
+
+
+def keyword_automaton(keywords: list[str]) -> ahocorasick.Automaton:
+    """Finds all keywords in one pass over a text; each hit gives the keyword's length and its numbers in the list."""
+    numbers: dict[str, list[int]] = {}
+    for number, keyword in enumerate(keywords):
+        numbers.setdefault(keyword, []).append(number)
+    automaton = ahocorasick.Automaton()
+    for keyword, held in numbers.items():
+        automaton.add_word(keyword, (len(keyword), held))
+    automaton.make_automaton()
+    return automaton
+
+
+def best_match(automaton: ahocorasick.Automaton, name: str | None) -> int | None:
+    """Number of the keyword that starts first in a name; of several the longest, then the first in the list."""
+    hits = ((end - length, -length, held[0]) for end, (length, held) in automaton.iter(name or ""))
+    return min(hits, default=(None,))[-1]
+
+
+def all_matches(automaton: ahocorasick.Automaton, name: str | None) -> list[int]:
+    """Numbers of all keywords in a name, each once."""
+    return sorted({number for _, (_, held) in automaton.iter(name or "") for number in held})
+
+
+def _matcher(rows: list[tuple], every: bool):
+    """An Arrow function from lower-case names to the best match, or to the list of all."""
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = keyword_automaton([row[-1] for row in rows]) if rows else None
+        classes = pa.StructArray.from_arrays([pa.array([row[i] for row in rows], pa.string()) for i in range(len(FIELDS))], FIELDS)
+        for batch in batches:
+            names = batch.dictionary_encode()
+            distinct = names.dictionary.to_pylist()
+            if every:
+                found = [all_matches(automaton, name) if rows else [] for name in distinct] + [[]]
+                ends = [0]
+                for numbers in found:
+                    ends.append(ends[-1] + len(numbers))
+                hits = classes.take(pa.array([n for numbers in found for n in numbers], pa.int32()))
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), hits).take(names.indices.fill_null(len(distinct)))
             else:
-                self.rows = rows
-
-    def _scores(self, lname_col: str) -> list[str]:
-        out = []
-        for i, r in enumerate(self.rows):
-            kw = _sql_string(r["keyword_lc"])
-            rank = (65535 - len(r["keyword_lc"])) * 65536 + i
-            # contains() is a fast byte scan; the position is only computed for a hit.
-            out.append(f"CASE WHEN contains(`{lname_col}`, {kw}) "
-                       f"THEN CAST(instr(`{lname_col}`, {kw}) AS BIGINT) * 4294967296 + {rank} END")
-        return out
-
-    def _lookup(self, field: str, index_sql: str) -> Column:
-        values = ", ".join(_sql_string(r[field]) for r in self.rows)
-        return F.expr(f"CASE WHEN {index_sql} IS NOT NULL THEN get(array({values}), {index_sql}) END")
-
-    def best_index(self, lname_col: str) -> Column:
-        """Number of the best matching keyword in a lower-case name column, or null."""
-        scores = self._scores(lname_col)
-        if not scores:
-            return F.lit(None).cast("int")
-        least = scores[0] if len(scores) == 1 else "least(" + ", ".join(scores) + ")"
-        return F.expr(f"CAST(pmod({least}, 65536) AS INT)")
-
-    def match_indexes(self, lname_col: str) -> Column:
-        """Numbers of all keywords matching in a lower-case name column (possibly empty)."""
-        if not self.rows:
-            return F.expr("cast(array() as array<int>)")
-        hits = ", ".join(f"CASE WHEN contains(`{lname_col}`, {_sql_string(r['keyword_lc'])}) THEN {i} END"
-                         for i, r in enumerate(self.rows))
-        return F.array_compact(F.expr(f"array({hits})"))
-
-    def describe(self, index_col: str) -> dict:
-        """category, type and keyword of a keyword number column (null number gives nulls)."""
-        if not self.rows:
-            return {c: F.lit(None).cast("string") for c in ("category", "type", "keyword")}
-        return {c: self._lookup(c, f"`{index_col}`") for c in ("category", "type", "keyword")}
-
+                found = pa.array([best_match(automaton, name) if rows else None for name in distinct], pa.int32())
+                yield classes.take(found.take(names.indices))
 
-def _sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark copies an expression that it takes for repeatable into every filter on its result; one call a line is enough.
+    return F.arrow_udf(match, f"array<{_CLASS}>" if every else _CLASS).asNondeterministic()
 
 
-def _other(c: Column) -> Column:
-    return F.coalesce(c, F.lit("Other"))
+def _with_class(matched: DataFrame) -> DataFrame:
+    """Spreads the match over category, type and keyword; no match is 'Other'."""
+    return (matched.withColumns({c: F.coalesce(F.col(f"_match.{c}"), F.lit("Other")) for c in ("category", "type")}
+                                | {"keyword": F.col("_match.keyword")})
+            .drop("_match"))
 
 
-LINE_KEY = ("fmt", "source_file", "doc_index", "line_no")
+def classify_best(lines: DataFrame, dictionary: Dictionary, name_col: str = "name") -> DataFrame:
+    """Adds category, type and keyword (null when nothing matched) to every line."""
+    return _with_class(lines.withColumn("_match", dictionary.best(F.lower(F.col(name_col)))))
 
 
-def classify_best(lines: DataFrame, dictionary: Dictionary, name_col: str = "name",
-                  key=LINE_KEY, filtered: bool = False) -> DataFrame:
-    """Adds category, type and keyword (null when nothing matched) to every line.
-
-    ``key`` must identify a line; it is only used for large dictionaries. Pass
-    ``filtered=True`` when the result will be filtered on its class: the match
-    is then emitted through a one-element explode, so the filter stays above it
-    instead of being pushed down with a second copy of the whole expression.
-    """
-    if dictionary.inline:
-        lowered = lines.withColumn("_lname", F.lower(F.col(name_col)))
-        best = dictionary.best_index("_lname")
-        if filtered:
-            chosen = lowered.select("*", F.explode(F.array(best)).alias("_k"))
-        else:
-            chosen = lowered.withColumn("_k", best)
-        d = dictionary.describe("_k")
-        return (chosen.withColumn("category", _other(d["category"]))
-                .withColumn("type", _other(d["type"]))
-                .withColumn("keyword", d["keyword"])
-                .drop("_k", "_lname"))
-    return _classify_best_join(lines, dictionary, name_col, list(key))
-
-
-def classify_all(lines: DataFrame, dictionary: Dictionary, name_col: str = "name",
-                 key=LINE_KEY) -> DataFrame:
+def classify_all(lines: DataFrame, dictionary: Dictionary, name_col: str = "name") -> DataFrame:
     """One row per line and matching keyword; a line with no match gives one 'Other' row."""
-    if dictionary.inline:
-        lowered = lines.withColumn("_lname", F.lower(F.col(name_col)))
-        exploded = lowered.select("*", F.explode_outer(dictionary.match_indexes("_lname")).alias("_k"))
-        d = dictionary.describe("_k")
-        return (exploded.withColumn("category", _other(d["category"]))
-                .withColumn("type", _other(d["type"]))
-                .withColumn("keyword", d["keyword"])
-                .drop("_k", "_lname"))
-    return _classify_all_join(lines, dictionary, name_col, list(key))
-
-
-# ---- large dictionaries: exact n-gram candidate join --------------------------------
-
-def _candidates(lines: DataFrame, dictionary: Dictionary, name_col: str, key: list) -> DataFrame:
-    """(line key, keyword) candidates from an equi-join on keyword prefixes.
-
-    Each keyword is indexed by its first min(len, GRAM) characters; each name
-    emits its substrings of those lengths. Every real match shares its prefix
-    gram with the name, so verifying ``instr`` on the candidates is exact.
-    """
-    kw = (dictionary.frame.withColumn("g", F.least(F.length("keyword_lc"), F.lit(GRAM)))
-          .withColumn("gram", F.substring("keyword_lc", 1, GRAM)))
-    lens = sorted(r["g"] for r in kw.select("g").distinct().collect())
-    lname = F.lower(F.col(name_col))
-    def gram_at(g):
-        return lambda p: F.struct(F.lit(g).alias("g"), F.substring(lname, p, g).alias("gram"))
-    grams = F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(lname) - F.lit(g) + 1, F.lit(1))), gram_at(g))
-        for g in lens])) if lens else F.array()
-    exploded = (lines.where(F.col(name_col).isNotNull())
-                .select(*key, lname.alias("_lname"), F.explode(F.array_distinct(grams)).alias("_g"))
-                .select(*key, "_lname", "_g.g", "_g.gram"))
-    return (exploded.join(kw, ["g", "gram"])
-            .withColumn("pos", F.instr("_lname", F.col("keyword_lc")))
-            .where(F.col("pos") > 0)
-            .select(*key, "pos", "category", "type", "keyword", "keyword_lc")
-            .distinct())
-
-
-def _classify_best_join(lines: DataFrame, dictionary: Dictionary, name_col: str, key: list) -> DataFrame:
-    cand = _candidates(lines, dictionary, name_col, key)
-    best = cand.groupBy(*key).agg(F.min(F.struct(
-        "pos", (-F.length("keyword_lc")).alias("neg_len"), "category", "type", "keyword")).alias("_best"))
-    return (lines.join(best, key, "left")
-            .withColumn("category", _other(F.col("_best.category")))
-            .withColumn("type", _other(F.col("_best.type")))
-            .withColumn("keyword", F.col("_best.keyword"))
-            .drop("_best"))
-
-
-def _classify_all_join(lines: DataFrame, dictionary: Dictionary, name_col: str, key: list) -> DataFrame:
-    cand = _candidates(lines, dictionary, name_col, key).select(*key, "category", "type", "keyword")
-    return (lines.join(cand, key, "left")
-            .withColumn("category", _other(F.col("category")))
-            .withColumn("type", _other(F.col("type"))))
+    matches = lines.withColumn("_matches", dictionary.every(F.lower(F.col(name_col))))
+    return _with_class(matches.select(*lines.columns, F.explode_outer("_matches").alias("_match")))

@@ -221,7 +221,7 @@ def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     trio = ["category", "type", "keyword"]
     all_hits = (_classify_all(lines, inp.dictionary).where(F.col("keyword").isNotNull())
                 .groupBy(*trio).agg(F.count("*").alias("all_hits")))
-    best_hits = (_classify_best(lines, inp.dictionary, filtered=True).where(F.col("keyword").isNotNull())
+    best_hits = (_classify_best(lines, inp.dictionary).where(F.col("keyword").isNotNull())
                  .groupBy(*trio).agg(F.count("*").alias("best_hits")))
     kws = inp.keywords.select(*trio).distinct()
     return (kws.join(all_hits, trio, "left").join(best_hits, trio, "left")
@@ -238,11 +238,11 @@ def ambiguous_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ambiguous_from_names(per_name: DataFrame, inp: Inputs) -> DataFrame:
-    everything = _classify_all(per_name, inp.dictionary, "item_name", key=("item_name",))
+    everything = _classify_all(per_name, inp.dictionary, "item_name")
     pairs = (everything.where(F.col("keyword").isNotNull())
              .groupBy("item_name").agg(F.collect_set(F.concat_ws("/", "category", "type")).alias("pairs"),
                                        F.count_distinct("category", "type").alias("n_types")))
-    best = _classify_best(per_name, inp.dictionary, "item_name", key=("item_name",))
+    best = _classify_best(per_name, inp.dictionary, "item_name")
     chosen = F.concat_ws("/", "category", "type")
     return (best.join(pairs.where(F.col("n_types") >= 2), "item_name")
             .select("item_name", F.col("n_types").cast("int").alias("n_types"),
@@ -270,7 +270,7 @@ def top_unclassified(ledger_rows: DataFrame, dictionary, n: int) -> DataFrame:
                 F.coalesce(F.sum("cost"), F.lit(0)).cast(S.SUM_COST).alias("spend"),
                 F.min("purchased_at").alias("first_seen"),
                 F.max("purchased_at").alias("last_seen")))
-    classified = _classify_best(per_name, dictionary, "item_name", key=("item_name",), filtered=True)
+    classified = _classify_best(per_name, dictionary, "item_name")
     agg = classified.where(F.col("keyword").isNull()).select(*per_name.columns)
     order = [F.col("lines").desc(), F.col("item_name").asc()]
     top = agg.orderBy(*order).limit(n)
@@ -570,7 +570,7 @@ def reclassify_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
 
     def classify(names: DataFrame) -> DataFrame:
-        out = _classify_best(names, inp.dictionary, "item_name", key=("item_name",))
+        out = _classify_best(names, inp.dictionary, "item_name")
         return out.select("item_name", F.col("category").alias("new_category"), F.col("type").alias("new_type"))
     return ledger_table.reclassify(spark, run_dir(spark, "reclassify"), classify, base=inp.history())
 

@@ -125,7 +125,7 @@ def suggest_categories(lines: DataFrame, dictionary: Dictionary, name_col: str =
     """
     named = lines.where(F.col(name_col).isNotNull()).select(F.col(name_col).alias("item_name"))
     names = named.groupBy("item_name").agg(F.count("*").alias("lines"))
-    classified = classify_best(names, dictionary, "item_name", key=("item_name",), filtered=True)
+    classified = classify_best(names, dictionary, "item_name")
     known = classified.where(F.col("keyword").isNotNull()).select("item_name", "lines", "category", "type")
     unknown = classified.where(F.col("keyword").isNull()).select("item_name", "lines")
     return suggest_from(known, unknown, smoothing)

@@ -57,12 +57,11 @@ def dictionary_findings(rules: DataFrame) -> DataFrame:
               .select(F.lit("shared_keyword").alias("issue"), "category", "type", "keyword",
                       F.lit(None).cast("string").alias("other_keyword")))
     # A keyword shadows another when its text contains the other: classify every
-    # keyword's own lower-case text against the dictionary (inline for a bounded
-    # dictionary, an n-gram join beyond) and keep matches of a different pair.
+    # keyword's own lower-case text against the dictionary and keep matches of a different pair.
     from tillbook.operators.classify import Dictionary, classify_all
     as_lines = usable.select(F.col("category").alias("o_category"), F.col("type").alias("o_type"),
                              F.col("keyword").alias("o_keyword"), F.col("keyword_lc").alias("o_lc"))
-    matched = classify_all(as_lines, Dictionary(usable), "o_lc", key=("o_category", "o_type", "o_keyword"))
+    matched = classify_all(as_lines, Dictionary(usable), "o_lc")
     shadowed = (matched.where(F.col("keyword").isNotNull()
                               & (F.lower(F.col("keyword")) != F.col("o_lc"))
                               & ~((F.col("category") == F.col("o_category")) & (F.col("type") == F.col("o_type"))))
