@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:\d{2})?)$"
 CSV_DATE = r"^\d{4}-\d{2}-\d{2}$"
 CSV_TIME = r"^([01]?\d|2[0-3]):([0-5]\d)$"
-
+# Dates as people write them in Poland and Germany: 14.03.2025, with a time 14.03.2025 18:05.
+DOTTED_DATE = r"^\d{2}\.\d{2}\.\d{4}$"
+DOTTED_DATE_TIME = r"^\d{2}\.\d{2}\.\d{4} ([01]\d|2[0-3]):[0-5]\d$"
 
 
 def parse_instant(text: Column) -> Column:
@@ -34,6 +36,16 @@ def csv_date(text: Column) -> Column:
     return F.when(text.rlike(CSV_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def dotted_date(text: Column) -> Column:
+    """A valid calendar date written exactly dd.MM.yyyy, else null."""
+    return F.when(text.rlike(DOTTED_DATE), F.try_to_date(text, "dd.MM.yyyy"))
+
+
+def dotted_date_time(text: Column) -> Column:
+    """A valid date and time written exactly dd.MM.yyyy HH:mm, as wall time, else null."""
+    return F.when(text.rlike(DOTTED_DATE_TIME), csv_purchased_at(dotted_date(F.substring(text, 1, 10)), F.substring(text, 12, 5)))
+
+
 def csv_time_ok(text: Column) -> Column:
     """True for H:mm or HH:mm with hour 0-23 and minute 0-59 (no surrounding spaces)."""
     return F.coalesce(text.rlike(CSV_TIME), F.lit(False))

@@ -11,6 +11,9 @@ LENIENT_PACK = r"(?i)(\d+(?:[.,]\d+)?)\s?(kg|g|ml|l)(?!\p{L})"
 
 _PLAIN = r"^\s*([+-]?\d+(?:\.\d+)?)\s*$"
 
+# The same with one comma in place of the dot.
+COMMA_NUMBER = r"^\s*[+-]?\d+,\d+\s*$"
+
 
 def _to_decimal(text: Column, dtype: str) -> Column:
     return text.try_cast(dtype)

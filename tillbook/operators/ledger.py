@@ -7,6 +7,7 @@ building the ledger adds no shuffle beyond choosing the current deliveries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,14 +50,14 @@ def _unit_kg(name: Column, pack_rule: str) -> Column:
     return F.lit(None).cast(S.MASS)
 
 
-def json_sale_rows(docs: DataFrame, profile: StoreProfile) -> DataFrame:
-    """Every sale line of the given documents with its derived values.
+def json_sale_rows(docs: DataFrame, profile: StoreProfile, with_times: Callable[[DataFrame, str], DataFrame] = with_document_times) -> DataFrame:
+    """Every sale line of the given documents with its derived values; ``with_times`` reads the purchase times.
 
     Columns: source_file, doc_index, line_no, name, quantity, total,
     discount_value, is_discount, received_at, instant, purchased_at, q,
     amount_ps, unit_kg, mass_kg, cost, discount, saving.
     """
-    timed = with_document_times(docs, profile.tz)
+    timed = with_times(docs, profile.tz)
     rows = sale_lines(timed, "received_at", "instant", "purchased_at")
     q = N.decimal_comma_number(F.col("quantity"))
     return (rows.withColumn("q", q)
@@ -79,17 +80,18 @@ def _store_columns(profile: StoreProfile) -> dict:
 
 
 def _finish(rows: DataFrame, fmt: str, profile: StoreProfile, dictionary: Dictionary,
-            time_text: Column) -> DataFrame:
+            time_text: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     classified = classify_best(rows.withColumn(FMT, F.lit(fmt)), dictionary, "item_name")
     return (classified.withColumns(_store_columns(profile))
             .withColumn(TIME_TEXT, time_text)
             .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.LEDGER.fields],
-                    FMT, TIME_TEXT, KEYWORD, SAVING))
+                    FMT, TIME_TEXT, KEYWORD, SAVING, *keep))
 
 
-def json_ledger_rows(docs: DataFrame, dictionary: Dictionary, profile: StoreProfile) -> DataFrame:
+def json_ledger_rows(docs: DataFrame, dictionary: Dictionary, profile: StoreProfile,
+                     with_times: Callable[[DataFrame, str], DataFrame] = with_document_times) -> DataFrame:
     """Ledger rows (with internal columns) for the sale lines of dated documents."""
-    rows = (json_sale_rows(docs, profile)
+    rows = (json_sale_rows(docs, profile, with_times)
             .where(F.col("purchased_at").isNotNull())
             .withColumnRenamed("name", "item_name"))
     return _finish(rows, "json", profile, dictionary, F.date_format("purchased_at", "HH:mm"))
@@ -126,26 +128,40 @@ def csv_line_rows(lines: DataFrame, profile: StoreProfile) -> DataFrame:
             .withColumn("purchased_at", D.csv_purchased_at(F.col("date_value"), F.col("time"))))
 
 
-def csv_ledger_rows(lines: DataFrame, dictionary: Dictionary, profile: StoreProfile) -> DataFrame:
-    """Ledger rows (with internal columns) for accepted CSV lines."""
-    return _finish(csv_line_rows(lines, profile), "csv", profile, dictionary, F.col("time"))
+def csv_ledger_rows(lines: DataFrame, dictionary: Dictionary, profile: StoreProfile, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ledger rows (with internal columns, and the lines' columns in ``keep``) for accepted CSV lines."""
+    return _finish(csv_line_rows(lines, profile), "csv", profile, dictionary, F.col("time"), keep)
 
 
-def undated_documents(json_receipts: DataFrame) -> DataFrame:
-    """Current JSON documents that the ledger cannot book for want of a date: position, reason, sale lines lost and raw text."""
+def current_undated(json_receipts: DataFrame) -> DataFrame:
+    """The whole current JSON documents that the ledger cannot book for want of a date."""
     undated = json_receipts.where(D.parse_instant(first_header_date(F.col("header"))).isNull())
-    return (of_latest_delivery(undated, json_receipts, S.RECEIPT_KEY).dropDuplicates(S.RECEIPT_KEY)
-            .select(*S.RECEIPT_KEY, F.lit(None).cast("int").alias("line_no"), F.lit("no_date").alias("reason"),
-                    F.size(F.filter(F.coalesce("body", F.array()), lambda e: e["sellLine"].isNotNull())).cast("bigint").alias("lost_lines"),
-                    F.to_json(F.struct("header", "body")).alias("raw")))
+    return of_latest_delivery(undated, json_receipts, S.RECEIPT_KEY).dropDuplicates(S.RECEIPT_KEY)
+
+
+def document_quarantine(undated: DataFrame) -> DataFrame:
+    """How documents without a date are kept in quarantine: position, reason, sale lines lost and raw text."""
+    return undated.select(
+        *S.RECEIPT_KEY, F.lit(None).cast("int").alias("line_no"), F.lit("no_date").alias("reason"),
+        F.size(F.filter(F.coalesce("body", F.array()), lambda e: e["sellLine"].isNotNull())).cast("bigint").alias("lost_lines"),
+        F.to_json(F.struct("header", "body")).alias("raw"))
+
+
+def undated_documents(json_receipts: DataFrame) -> DataFrame:
+    """Current JSON documents that the ledger cannot book for want of a date, as kept in quarantine."""
+    return document_quarantine(current_undated(json_receipts))
+
+
+def line_quarantine(bad: DataFrame) -> DataFrame:
+    """How rejected CSV lines are kept in quarantine: position, reason ('bad_number' or 'bad_date'), lost_lines (1) and raw text."""
+    return bad.select("source_file", F.lit(0).alias("doc_index"), "line_no", F.col("reject").alias("reason"),
+                      F.lit(1).cast("bigint").alias("lost_lines"), F.to_csv(F.struct(*S.CSV_FIELDS)).alias("raw"))
 
 
 def bad_csv_lines(csv_lines: DataFrame) -> DataFrame:
-    """Current CSV lines that the ledger cannot book: position, reason ('bad_number' or 'bad_date'), lost_lines (1) and raw text."""
+    """Current CSV lines that the ledger cannot book, as kept in quarantine."""
     bad = csv_checked(csv_lines).where(F.col("reject").isNotNull())
-    return (of_latest_delivery(bad, csv_lines, ["source_file"]).dropDuplicates(["source_file", "line_no"])
-            .select("source_file", F.lit(0).alias("doc_index"), "line_no", F.col("reject").alias("reason"),
-                    F.lit(1).cast("bigint").alias("lost_lines"), F.to_csv(F.struct(*S.CSV_FIELDS)).alias("raw")))
+    return line_quarantine(of_latest_delivery(bad, csv_lines, ["source_file"]).dropDuplicates(["source_file", "line_no"]))
 
 
 def public(ledger: DataFrame) -> DataFrame:

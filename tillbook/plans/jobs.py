@@ -18,6 +18,8 @@ from tillbook.operators import body as B
 from tillbook.operators import ledger as L
 from tillbook.operators.classify import classify_all as _classify_all, classify_best as _classify_best
 from tillbook.operators.name_groups import product_name_groups as _name_groups
+from tillbook.operators.new_keywords import propose_keywords as _propose_keywords
+from tillbook.operators.recovery import recover
 from tillbook.plans import audits
 from tillbook.plans import history as H
 from tillbook.plans import run_reports as R
@@ -25,6 +27,7 @@ from tillbook.plans.batch import run_batch
 from tillbook.plans.inputs import Inputs
 from tillbook.session import run_dir
 from tillbook.sinks import export, ledger_table
+from tillbook.sinks import relational_ledger as linked_tables
 from tillbook.sources import deliveries, landing
 from tillbook.streaming import daily, documents, ingest
 from tillbook.sources.dictionary import dictionary_findings
@@ -277,6 +280,12 @@ def top_unclassified(ledger_rows: DataFrame, dictionary, n: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *agg.columns)
 
 
+def propose_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New keywords that would give the most stored purchases a class, without changing any other purchase's."""
+    inp = Inputs(spark, tables_dir)
+    return _propose_keywords(inp.distinct_history(), inp.dictionary)
+
+
 # ---- deliveries ------------------------------------------------------------------
 
 def latest_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,6 +319,17 @@ def quarantine_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quarantined(spark, rejected.select("fmt", *KEY, "reason", "lost_lines", "raw"), "receipts")
 
 
+def recover_rejected_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows of rejected purchases whose date and numbers can still be read, with what was repaired.
+
+    What stays unreadable is written to the run's quarantine.
+    """
+    inp = Inputs(spark, tables_dir)
+    recovered, rejected = recover(inp.table("json_receipts"), inp.csv_lines, inp.dictionary, inp.profiles)
+    _quarantined(spark, rejected, "unreadable")
+    return recovered
+
+
 # ---- stored-ledger reports -------------------------------------------------------
 
 def monthly_spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -592,6 +612,13 @@ def batch_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.rows
 
 
+def relational_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the ledger as linked tables of stores, receipts, products, classes and purchases; returns them joined back."""
+    path = run_dir(spark, "relational")
+    linked_tables.add(spark, path, Inputs(spark, tables_dir).history())
+    return linked_tables.read(spark, path)
+
+
 # ---- streams -----------------------------------------------------------------------
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
