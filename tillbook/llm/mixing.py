@@ -20,6 +20,8 @@ WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1 << 18
+#: Parts in which a shard's slots are made.
+PIECES = 256
 #: Rounds of the shuffle that orders a source's blocks.
 ROUNDS = 12
 
@@ -62,34 +64,48 @@ def _shuffled(block: str, seed: int) -> Column:
     return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), F.col(block), swap)
 
 
-def _slots(sources: DataFrame, seed: int) -> DataFrame:
-    """One row per slot of the mix: shard, slot, source_no, block, pass."""
-    spark = sources.sparkSession
+def shard_counts(sources: DataFrame, seed: int) -> DataFrame:
+    """One row per shard and source with slots there: shard, slot (the first), source_no, blocks, _first (slots before), _count.
+
+    Every slot draws its source by the targets' shares, so a shard's counts are a multinomial draw. A source that has
+    all its slots gets no more, and the last shard takes what is left of each target.
+    """
+    in_order = Window.orderBy("source_no")
     everything = Window.partitionBy()
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    shares = (sources.where("source_size > 0").withColumn("blocks", blocks)
+    shares = (sources.where("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / BLOCK_WORDS))
               .withColumn("_slots", F.col("target") / F.col("source_size") * F.col("blocks"))
-              .withColumn("_all", F.round(F.sum("_slots").over(everything)).cast("long"))
-              .withColumn("_share", F.col("_slots") / F.sum("_slots").over(everything))
-              .withColumn("_to", F.sum("_share").over(Window.orderBy("source_no")))
-              .withColumn("_last", F.row_number().over(Window.orderBy(F.desc("source_no"))) == 1)
-              .withColumn("_from", F.coalesce(F.lag("_to").over(Window.orderBy("source_no")), F.lit(0.0)))
-              .withColumn("_to", F.when(F.col("_last"), 1.0).otherwise(F.col("_to"))))
-    # A shard lays its slots evenly over the shares, from a starting point of its own: every source's count is a
-    # multinomial draw's in expectation, but never off by a whole slot.
-    shards = (shares.where("_all > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), F.floor((F.col("_all") - 1) / SHARD_SLOTS))))
-              .withColumn("_size", F.least(F.lit(SHARD_SLOTS), F.col("_all") - F.col("shard") * SHARD_SLOTS))
-              .withColumn("_at", _unit(F.lit(seed), "shard")))
-    edge = lambda c: F.ceil(F.col("_size") * F.col(c) - F.col("_at"))
-    shards = (shards.withColumn("slot", edge("_from")).withColumn("_count", edge("_to") - F.col("slot")).where("_count > 0")
-              .withColumn("_first", F.coalesce(F.sum("_count").over(
-                  Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    pieces = 256  # a count is split so that one row never makes a whole shard's slots
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slots = (shards.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("_count") - 1) / (SHARD_SLOTS // pieces)))))
+              .withColumn("_to", F.round(F.sum("_slots").over(in_order)).cast("long"))
+              .withColumn("_goal", F.col("_to") - F.coalesce(F.lag("_to").over(in_order), F.lit(0)))
+              .withColumn("_all", F.max("_to").over(everything)).where("_all > 0")
+              .withColumn("_last", F.floor((F.col("_all") - 1) / SHARD_SLOTS)))
+    edges = shares.groupBy("_all", "_last").agg(F.sort_array(F.collect_list(F.struct("_to", "source_no"))).alias("_edges"))
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = (edges.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("_last")))).where("shard < _last")
+             .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1)))).repartition(tasks, "shard", "_piece")
+             .withColumn("_slot", F.explode(F.sequence(F.lit(1), F.lit(SHARD_SLOTS // PIECES))))
+             .withColumn("_at", F.floor(_unit(F.lit(seed), "shard", "_piece", "_slot") * F.col("_all")))
+             .select("shard", F.get("_edges", F.size(F.filter("_edges", lambda e: e["_to"] <= F.col("_at"))))["source_no"].alias("source_no"))
+             .groupBy("shard", "source_no").agg(F.count("*").alias("_drawn")))
+    by_shard = Window.partitionBy("source_no").orderBy("shard")
+    within = Window.partitionBy("shard").orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = F.least("_goal", F.sum(F.coalesce("_drawn", F.lit(0))).over(by_shard))
+    return (shares.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("_last")))).join(drawn, ["shard", "source_no"], "left")
+            .withColumn("_until", F.when(F.col("shard") == F.col("_last"), F.col("_goal")).otherwise(so_far))
+            .withColumn("_first", F.coalesce(F.lag("_until").over(by_shard), F.lit(0)))
+            .withColumn("_count", F.col("_until") - F.col("_first"))
+            .withColumn("slot", F.coalesce(F.sum("_count").over(within), F.lit(0))).where("_count > 0")
+            .select("shard", "slot", "source_no", "blocks", "_first", "_count"))
+
+
+def _slots(sources: DataFrame, seed: int) -> DataFrame:
+    """One row per slot of the mix: shard, slot, source_no, block, pass."""
+    shards = shard_counts(sources, seed)
+    # a count is split so that one row never makes a whole shard's slots
+    length = SHARD_SLOTS // PIECES
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = (shards.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("_count") - 1) / length))))
              .repartition(tasks, "source_no", "shard", "_piece")
-             .withColumn("_i", F.explode(F.sequence(F.col("_piece") * (SHARD_SLOTS // pieces),
-                                                    F.least(F.col("_count"), (F.col("_piece") + 1) * (SHARD_SLOTS // pieces)) - 1)))
+             .withColumn("_i", F.explode(F.sequence(F.col("_piece") * length, F.least(F.col("_count"), (F.col("_piece") + 1) * length) - 1)))
              .select("shard", (F.col("slot") + F.col("_i")).alias("slot"), "source_no", "blocks",
                      F.floor((F.col("_first") + F.col("_i")) / F.col("blocks")).alias("pass"),
                      F.pmod(F.col("_first") + F.col("_i"), F.col("blocks")).alias("block"))
