@@ -16,6 +16,7 @@ from tillbook.operators.classify import Dictionary
 from tillbook.plans import jobs
 from tillbook.plans.batch import run_batch
 from tillbook.sources.dictionary import keyword_rows
+from tillbook.sources.landing import read_landing_folder
 from tillbook.streaming import daily, documents, ingest, receipt_folder
 
 LANDING = pa.schema([("file_id", pa.int64()), ("file_path", pa.string()), ("mime_type", pa.string()),
@@ -251,3 +252,12 @@ def test_streams_read_a_table_of_many_files_whole(spark, sf0001, tmp_path):
     for job in (jobs.incremental_ingest, jobs.stream_quarantine_monitor, jobs.stream_latest_documents, jobs.streaming_daily_spend):
         one, many = job(spark, sf0001), job(spark, str(tmp_path))
         assert one.count() > 0 and sorted(map(str, one.collect())) == sorted(map(str, many.collect())), job.__name__
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    for i in range(600):
+        (tmp_path / f"{i}.csv").write_text(f"name\nline {i}\n")
+    files = read_landing_folder(spark, str(tmp_path))
+    fewer = receipt_folder.in_fewer_tasks(files)
+    assert fewer.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism < files.rdd.getNumPartitions()
+    assert {r.payload for r in fewer.select("payload").collect()} == {f"name\nline {i}\n" for i in range(600)}
