@@ -2,11 +2,13 @@
 
 import datetime as dt
 import decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillbook import schemas as S
+from tillbook.session import shared_dir
 from tillbook.sinks import ledger_table
 from tillbook.streaming.batch_tables import LatestRows
 
@@ -131,3 +133,14 @@ def test_latest_rows_survive_replayed_batches(spark, tmp_path):
     table(later, 1)
     got = {r.k: r.n for r in table.table().collect()}
     assert got == {"x": 5, "y": 2}
+
+
+@pytest.mark.parametrize("change", [ledger_table.append])
+def test_incoming_rows_are_kept_as_parquet(spark, tmp_path, change):
+    """Checkpoints hold rows whole and uncompressed, several times as large, and every later step reads all of them."""
+    path = _table(spark, tmp_path, [_row("a", 0, 0, "1.00")])
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.glob("rdd-*"))
+    change(spark, path, spark.createDataFrame([_row("b", 0, 0, "2.00")[:15]], S.LEDGER))
+    assert set(shared.glob("rdd-*")) == before
+    assert [r[0] for r in _content(spark, path)] == ["a", "b"]

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tillbook import schemas as S
 from tillbook.functions.dates import month_text
+from tillbook.sinks.intermediate import written
 from tillbook.sources.tables import read_if_present
 
 MONTH = "purchase_month"
@@ -147,7 +148,7 @@ def append(spark: SparkSession, path: str, incoming: DataFrame, load_id: int | N
     rows this call added, read back from the table.
     """
     load_id = new_load_id() if load_id is None else load_id
-    rows = _with_month(incoming.select(*S.LEDGER_COLUMNS)).checkpoint()
+    rows = written(_with_month(incoming.select(*S.LEDGER_COLUMNS)), "incoming")
     batch_files = rows.select("source_file").distinct()
     stored_keys = read(spark, path, base).select(*S.LEDGER_KEY).join(batch_files, "source_file", "left_semi")
     new = (rows.join(stored_keys, S.LEDGER_KEY, "left_anti")
