@@ -135,7 +135,7 @@ def test_latest_rows_survive_replayed_batches(spark, tmp_path):
     assert got == {"x": 5, "y": 2}
 
 
-@pytest.mark.parametrize("change", [ledger_table.append])
+@pytest.mark.parametrize("change", [ledger_table.append, ledger_table.merge_receipts])
 def test_incoming_rows_are_kept_as_parquet(spark, tmp_path, change):
     """Checkpoints hold rows whole and uncompressed, several times as large, and every later step reads all of them."""
     path = _table(spark, tmp_path, [_row("a", 0, 0, "1.00")])

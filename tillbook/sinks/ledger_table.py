@@ -199,8 +199,8 @@ def merge_receipts(spark: SparkSession, path: str, incoming: DataFrame, load_id:
     rewritten. Running the same merge twice gives the same table.
     """
     load_id = new_load_id() if load_id is None else load_id
-    rows = (_with_month(incoming.select(*S.LEDGER_COLUMNS)).withColumn("load_id", F.lit(load_id).cast("bigint"))
-            .withColumn("loaded_at", F.current_timestamp()).checkpoint())
+    rows = written(_with_month(incoming.select(*S.LEDGER_COLUMNS)).withColumn("load_id", F.lit(load_id).cast("bigint"))
+                   .withColumn("loaded_at", F.current_timestamp()), "incoming")
     stored = read(spark, path, base)
     receipts = rows.select(*S.RECEIPT_KEY).distinct()
     replaced = stored.select(*S.RECEIPT_KEY, MONTH).join(receipts, S.RECEIPT_KEY, "left_semi")
